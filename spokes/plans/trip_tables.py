@@ -16,6 +16,16 @@ from spokes.operators.clean import CLEAN_COLUMNS, clean_trips
 from spokes.operators.stations import attach_station_uuids, build_stations
 from spokes.session import checkpoint_root, work_dir
 from spokes.sources.tables import read_table, replace_table
+from spokes.sources.trips_csv import read_trips_csv
+
+
+def load_trip_files(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """Loads monthly CSV trip files (a folder or glob) into the raw trip table at ``out_dir``.
+
+    The load fails as a whole on a null ride id or an unparsable value.
+    Returns a scan of the written table.
+    """
+    return replace_table(read_trips_csv(spark, files), out_dir)
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
