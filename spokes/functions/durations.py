@@ -13,8 +13,12 @@ def _col(c: Column | str) -> Column:
 
 
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
-    """Elapsed whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Elapsed whole seconds from ``start`` to ``end``, truncated toward zero.
+
+    Taken from the interval ``end - start``, which for zone-less timestamps
+    never involves the session time zone.
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("long")
 
 
 def rounded_mean(total: Column | str, count: Column | str) -> Column:

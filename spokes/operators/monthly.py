@@ -95,13 +95,30 @@ def monthly_member_stats(trips: DataFrame, k: int = 5) -> DataFrame:
     trips that month has 0 rides and null durations and arrays. Trips of
     other rider types count in neither entry but still make their month
     appear.
+
+    Trips are aggregated once, by month, rider type, start station and bike
+    type, and that small result is checkpointed; the monthly measures, the
+    bike counts and the station counts are all rolled up from it, so the
+    trips are read a single time.
     """
-    metrics = member_month_metrics(trips)
-    positive = _with_month(trips).where(F.col("member_type").isin(*RIDER_TYPES))
-    station_counts = (positive.groupBy("year_month", "member_type", "start_station_name", "start_station_uuid")
-                      .agg(F.count(F.lit(1)).alias("total_rides")))
-    bike_counts = (positive.groupBy("year_month", "member_type", "rideable_type")
-                   .agg(F.count(F.lit(1)).alias("total_rides")))
+    secs = F.col("trip_duration_seconds")
+    fine = (_with_month(trips)
+            .groupBy("year_month", "member_type", "start_station_name", "start_station_uuid", "rideable_type")
+            .agg(F.count(F.lit(1)).alias("rides"), F.max(secs).alias("max_seconds"),
+                 F.sum(secs).alias("sum_seconds"), F.count(secs).alias("n_seconds"))
+            .checkpoint(eager=True))
+    aggs = []
+    for rider in RIDER_TYPES:
+        is_rider = F.col("member_type") == rider
+        aggs += [F.coalesce(F.sum(F.when(is_rider, F.col("rides"))), F.lit(0)).alias(f"{rider}_rides"),
+                 F.max(F.when(is_rider, F.col("max_seconds"))).alias(f"{rider}_max"),
+                 F.sum(F.when(is_rider, F.col("sum_seconds"))).alias(f"{rider}_sum"),
+                 F.sum(F.when(is_rider, F.col("n_seconds"))).alias(f"{rider}_n")]
+    metrics = fine.groupBy("year_month").agg(*aggs)
+    riders = fine.where(F.col("member_type").isin(*RIDER_TYPES))
+    station_counts = (riders.groupBy("year_month", "member_type", "start_station_name", "start_station_uuid")
+                      .agg(F.sum("rides").alias("total_rides")))
+    bike_counts = riders.groupBy("year_month", "member_type", "rideable_type").agg(F.sum("rides").alias("total_rides"))
     details = bike_usage(bike_counts).join(top_stations_per_month(station_counts, k),
                                            ["year_month", "member_type"])
     details_by_month = details.groupBy("year_month").agg(*[

@@ -4,10 +4,12 @@ Stations are derived from cleaned trips: per station name and trip end the
 distinct ids seen, paired across ends by name, corrected by hand-kept
 overrides, checked for consistency and given a repeatable uuid.
 
-Scale: both id lists come from an aggregate over ``(name, id)`` pairs, which
-Spark combines map-side, so a station holding a large share of all rides
-costs no more than any other. The result has one row per station name and
-is joined back to trips as a size-checked broadcast.
+Scale: both id lists come from one scan and an aggregate over
+``(side, name, id)``, which Spark combines map-side, so a station holding a
+large share of all rides costs no more than any other. The pairing of the
+two ends is a second small aggregate rather than a join. The result has one
+row per station name and is joined back to trips as a size-checked
+broadcast.
 """
 
 from __future__ import annotations
@@ -21,44 +23,61 @@ from spokes.operators.sizing import broadcast_if_small
 SIDES = ("start", "end")
 
 
-def station_id_lists(trips: DataFrame, side: str) -> DataFrame:
-    """Per distinct station name of one trip end: its ids and its rides.
+def _trip_ends(trips: DataFrame) -> DataFrame:
+    """Both ends of every trip as rows ``side, station_name, station_id`` (two rows per trip)."""
+    return trips.select(F.inline(F.array(
+        F.struct(F.lit("start").alias("side"), F.col("start_station_name").alias("station_name"),
+                 F.col("start_station_id").alias("station_id")),
+        F.struct(F.lit("end").alias("side"), F.col("end_station_name").alias("station_name"),
+                 F.col("end_station_id").alias("station_id")))))
+
 
-    Columns ``station_name, ids, rides``. ``ids`` holds the distinct non-null
-    ids sorted by code point and joined by ``', '``, null when there are
-    none. A null name is one group.
+def station_id_report(trips: DataFrame) -> DataFrame:
+    """Per trip end and distinct station name: its ids and its rides.
+
+    Columns ``side, station_name, ids, rides``. ``ids`` holds the distinct
+    non-null ids sorted by code point and joined by ``', '``, null when
+    there are none. A null name is one group per side. Both ends come from
+    one scan; the first aggregate over ``(side, name, id)`` is combined
+    map-side, so a station holding a large share of all rides costs no more
+    than any other.
     """
-    if side not in SIDES:
-        raise ValueError(f"side must be one of {SIDES}, not {side!r}")
-    name, sid = f"{side}_station_name", f"{side}_station_id"
-    pairs = trips.groupBy(F.col(name).alias("station_name"), F.col(sid).alias("station_id")).count()
+    pairs = _trip_ends(trips).groupBy("side", "station_name", "station_id").agg(F.count(F.lit(1)).alias("rides"))
     ids = F.array_sort(F.collect_list("station_id"))
-    return pairs.groupBy("station_name").agg(
+    return pairs.groupBy("side", "station_name").agg(
         F.when(F.size(ids) > 0, F.array_join(ids, ", ")).alias("ids"),
-        F.sum("count").alias("rides"),
-    )
+        F.sum("rides").alias("rides"))
 
 
-def station_id_report(trips: DataFrame) -> DataFrame:
-    """Both ends' id lists in one table: ``side, station_name, ids, rides``."""
-    return (station_id_lists(trips, "start").select(F.lit("start").alias("side"), "*")
-            .unionByName(station_id_lists(trips, "end").select(F.lit("end").alias("side"), "*")))
+def station_id_lists(trips: DataFrame, side: str) -> DataFrame:
+    """One side of :func:`station_id_report`: ``station_name, ids, rides``."""
+    if side not in SIDES:
+        raise ValueError(f"side must be one of {SIDES}, not {side!r}")
+    return station_id_report(trips).where(F.col("side") == side).drop("side")
 
 
 def pair_station_sides(trips: DataFrame) -> DataFrame:
-    """Full outer join of the start and end id lists on equal, non-null names.
+    """Start and end id lists side by side, matched on equal non-null names.
 
-    Columns ``start_name, start_ids, has_start, end_name, end_ids, has_end``;
-    the ``has_*`` markers tell which side a row came from, since a null name
-    can come from either.
+    Columns ``start_name, start_ids, has_start, end_name, end_ids, has_end``:
+    one row per name seen at either end (a full outer pairing), plus one row
+    for unnamed starts and one for unnamed ends, which never match. Built as
+    one aggregate over the per-side lists instead of a join.
     """
-    starts = station_id_lists(trips, "start").select(
-        F.col("station_name").alias("start_name"), F.col("ids").alias("start_ids"),
-        F.lit(True).alias("has_start"))
-    ends = station_id_lists(trips, "end").select(
-        F.col("station_name").alias("end_name"), F.col("ids").alias("end_ids"),
-        F.lit(True).alias("has_end"))
-    return starts.join(ends, starts.start_name == ends.end_name, "full")
+    lists = station_id_report(trips)
+    is_start, is_end = F.col("side") == "start", F.col("side") == "end"
+    # Unnamed stations are grouped per side; named ones pair across sides.
+    unnamed_side = F.when(F.col("station_name").isNull(), F.col("side"))
+    paired = lists.groupBy(F.col("station_name").alias("name"), unnamed_side.alias("unnamed_side")).agg(
+        F.max(F.when(is_start, F.col("ids"))).alias("start_ids"),
+        F.max(F.when(is_end, F.col("ids"))).alias("end_ids"),
+        F.max(is_start).alias("has_start"),
+        F.max(is_end).alias("has_end"))
+    return paired.select(
+        F.when(F.col("has_start"), F.col("name")).alias("start_name"), "start_ids",
+        F.when(F.col("has_start"), F.lit(True)).alias("has_start"),
+        F.when(F.col("has_end"), F.col("name")).alias("end_name"), "end_ids",
+        F.when(F.col("has_end"), F.lit(True)).alias("has_end"))
 
 
 def reconcile_station_ids(pairs: DataFrame, overrides: DataFrame | None) -> DataFrame:
@@ -114,8 +133,12 @@ def station_lookup(stations: DataFrame) -> DataFrame:
 
 
 def attach_station_uuids(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Adds ``start_station_uuid`` and ``end_station_uuid`` by exact name; the row count is unchanged."""
-    lookup = broadcast_if_small(station_lookup(stations))
+    """Adds ``start_station_uuid`` and ``end_station_uuid`` by exact name; the row count is unchanged.
+
+    The name-to-uuid lookup is checkpointed first: it is built once, its
+    size is known before deciding to broadcast it, and both joins read it.
+    """
+    lookup = broadcast_if_small(station_lookup(stations).checkpoint(eager=True))
     starts = lookup.select(F.col("station_name").alias("_start_name"), F.col("uuid").alias("start_station_uuid"))
     ends = lookup.select(F.col("station_name").alias("_end_name"), F.col("uuid").alias("end_station_uuid"))
     return (trips

@@ -11,13 +11,13 @@ from pyspark.sql import types as T
 from spokes.sources.paths import is_complete
 
 #: CSV that round-trips text exactly: quotes doubled, nothing trimmed, a null
-#: is an empty field and an empty string is a quoted empty field.
+#: is an empty field and an empty string is a quoted empty field (Spark's
+#: default for both writing and reading).
 VERBATIM_CSV = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -44,13 +44,31 @@ def export_csv(df: DataFrame, path: str) -> None:
     nested_as_json(df).write.mode("overwrite").options(**VERBATIM_CSV).csv(path)
 
 
+#: What a quoted empty field reads as before it is turned back into "".
+#: Spark would otherwise read it as null, like an unquoted empty field.
+QUOTED_EMPTY_MARKER = "\u0000empty\u0000"
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turns :data:`QUOTED_EMPTY_MARKER` back into empty strings in every text column."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == QUOTED_EMPTY_MARKER, F.lit("")).otherwise(c).alias(field.name)
+        cols.append(c)
+    return df.select(*cols)
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads CSV written by :func:`export_csv` back with ``schema``."""
-    return (spark.read.schema(schema)
-            .options(**VERBATIM_CSV)
-            .option("multiLine", "true")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    """Reads CSV written by :func:`export_csv` back with ``schema``; ``""`` stays distinct from null."""
+    return restore_empty_strings(
+        spark.read.schema(schema)
+        .options(**VERBATIM_CSV)
+        .option("emptyValue", QUOTED_EMPTY_MARKER)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .csv(path))
 
 
 def export_json(df: DataFrame, path: str) -> None:

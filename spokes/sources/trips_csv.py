@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.schemas import RAW_TRIP_FIELDS
+from spokes.sources.exports import QUOTED_EMPTY_MARKER, restore_empty_strings
 
 #: How trip files quote text and print times.
 TRIP_CSV_OPTIONS = {
@@ -36,7 +37,8 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
     ``path`` is a folder, file or glob of CSV files. Every file must carry a
     header naming the 13 declared fields. An unparsable value or a null
     ``ride_id`` fails the whole load instead of being skipped. Each row gets
-    ``source_file``, the name of the file it came from.
+    ``source_file``, the name of the file it came from. An empty field is
+    null; a quoted empty field (``""``) is an empty string.
 
     ``multi_line`` allows quoted fields with line breaks; it reads each file
     in one task, so keep it on unless files are known to be free of them and
@@ -44,13 +46,14 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
     """
     raw = (spark.read.schema(RAW_TRIP_FIELDS)
            .options(**TRIP_CSV_OPTIONS)
+           .option("emptyValue", QUOTED_EMPTY_MARKER)
            .option("mode", "FAILFAST")
            .option("enforceSchema", "false")
            .option("multiLine", "true" if multi_line else "false")
            .option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false")
            .csv(path))
-    rows = raw.select("*", F.col("_metadata.file_name").alias("source_file"))
+    rows = restore_empty_strings(raw).select("*", F.col("_metadata.file_name").alias("source_file"))
     return require_not_null(rows, ["ride_id"], "trip file")
 
 
