@@ -1,15 +1,20 @@
-"""File-system checks through Hadoop's FileSystem API, so they work on any store Spark reads."""
+"""Checks for finished writes, through Spark's own readers so they work on any store Spark reads."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """True when ``path`` (a file or folder) can be listed by Spark."""
+    try:
+        spark.read.format("binaryFile").load(path).limit(0).collect()
+        return True
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
