@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spokes.functions import sampled
 from spokes.operators.clean import positive_trips
-from spokes.operators.sizing import broadcast_if_small
 
 #: Column order of the sample, as the charts read it.
 SAMPLE_COLUMNS = [
@@ -49,7 +48,8 @@ def chronological_index(df: DataFrame, order: list[Column], name: str = "index")
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     position = F.col("_row_id") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)
-    numbered = positioned.withColumn("_part", part).join(broadcast_if_small(offsets), "_part")
+    # One row per partition: bounded by the partition count, so always broadcast.
+    numbered = positioned.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     return numbered.select(
         (F.coalesce(F.col("_offset"), F.lit(0)) + position + 1).alias(name),
         *[F.col(c) for c in df.columns])

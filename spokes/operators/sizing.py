@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lookup tables up to this many rows are shipped to every executor. A
-#: station or user lookup row is well under 200 bytes, so this stays far
-#: below executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
+#: Lookup tables up to this many rows are shipped to every executor. The
+#: lookups broadcast here (station name and uuid, user id and email, vault
+#: ids, item ids) are under 200 bytes a row, so a broadcast stays under
+#: about 100 MB.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

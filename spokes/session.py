@@ -24,6 +24,17 @@ DEFAULT_CONF = {
 }
 
 
+#: Starting points for very large inputs on a cluster: shuffles start wide and
+#: adaptive execution coalesces them to ~256 MB partitions; scans split files
+#: into 256 MB pieces.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
+
+
 def build_session(app_name: str = "spokes", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf``."""
@@ -39,13 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stage tables and checkpoints.
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it, else the
-    context's checkpoint folder; only when both are unset is a private
-    folder created and registered as the checkpoint folder.
+    context's checkpoint folder. Only a local session with neither gets a
+    private folder; on a cluster that would be a machine-local folder the
+    executors cannot share, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that every executor can reach")
         root = tempfile.mkdtemp(prefix="spokes-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
