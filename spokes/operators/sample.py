@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from spokes.functions import sampled
 from spokes.operators.clean import positive_trips
+from spokes.session import work_dir
+from spokes.sources.tables import replace_table
 
 #: Column order of the sample, as the charts read it.
 SAMPLE_COLUMNS = [
@@ -34,13 +36,16 @@ def chronological_index(df: DataFrame, order: list[Column], name: str = "index")
 
     The rows are range-partitioned and sorted by ``order`` (Spark samples the
     key range, so a busy key range is split across tasks), each row gets its
-    position within its partition, and the result is checkpointed so those
-    positions are fixed. Partition sizes, one row per partition, are summed
-    into offsets and broadcast back. The checkpoint goes to the session's
+    position within its partition, and the rows are written as a Parquet
+    stage table so those positions are fixed. Partition sizes are counted
+    from the position column alone, summed into offsets (one row per
+    partition) and broadcast back. The stage table goes under the session's
     checkpoint folder, which must be on storage all executors share.
     """
-    positioned = df.orderBy(*order).select("*", F.monotonically_increasing_id().alias("_row_id"))
-    positioned = positioned.checkpoint(eager=True)
+    spark = df.sparkSession
+    positioned = replace_table(
+        df.orderBy(*order).select("*", F.monotonically_increasing_id().alias("_row_id")),
+        work_dir(spark, "chronological_index"))
     part = F.shiftright(F.col("_row_id"), _PARTITION_SHIFT)
     sizes = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
