@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.functions import minutes_from_clock_text
+from spokes.functions import clock_text, minutes_from_clock_text, rounded_mean
 
 RIDER_TYPES = ("member", "casual")
 #: Bike types the crosstab reports, in column order.
@@ -98,3 +98,18 @@ def mean_duration_by_member(trips: DataFrame) -> DataFrame:
     return (trips.where(F.col("member_type").isNotNull()).groupBy("member_type")
             .agg(F.count(F.lit(1)).alias("rides"), F.avg("trip_duration_minutes").alias("mean_minutes"))
             .orderBy("member_type"))
+
+
+def duration_by_member(trips: DataFrame) -> DataFrame:
+    """Rides, mean minutes and mean ``HH:MM:SS`` per known rider type, from whole-second durations.
+
+    The mean is taken over non-null ``trip_duration_seconds``; the text is
+    that mean rounded to whole seconds, as published duration figures are
+    written.
+    """
+    secs = F.col("trip_duration_seconds")
+    return (trips.where(F.col("member_type").isNotNull()).groupBy("member_type")
+            .agg(F.count(F.lit(1)).alias("rides"), F.sum(secs).alias("_sum"), F.count(secs).alias("_n"))
+            .select("member_type", "rides", (F.col("_sum") / F.col("_n") / 60).alias("mean_minutes"),
+                    clock_text(rounded_mean("_sum", "_n")).alias("mean_duration"))
+            .orderBy("member_type"))

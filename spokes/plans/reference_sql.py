@@ -301,6 +301,32 @@ SELECT member_type, CAST(count(*) AS BIGINT) AS rides, avg(trip_duration_minutes
 FROM trip_sample WHERE member_type IS NOT NULL GROUP BY member_type
 """
 
+MEAN_DURATION_BY_MEMBER_ALL_TRIPS = f"""
+WITH {_CTE_CLEAN}
+SELECT member_type, CAST(count(*) AS BIGINT) AS rides, avg(trip_duration_seconds) / 60 AS mean_minutes,
+       {_clock('round(avg(trip_duration_seconds))')} AS mean_duration
+FROM clean_trips WHERE member_type IS NOT NULL GROUP BY member_type
+"""
+
+LATE_TRIP_COUNTS = """
+SELECT source_file, fm AS file_month, CAST(count(*) AS BIGINT) AS rides,
+       CAST(count(*) FILTER (WHERE strftime(started_at, '%Y-%m') < fm) AS BIGINT) AS late_rides,
+       CAST(count(*) FILTER (WHERE strftime(started_at, '%Y-%m') > fm) AS BIGINT) AS future_rides,
+       CAST(count(*) FILTER (WHERE started_at IS NULL) AS BIGINT) AS unknown_start_rides
+FROM (SELECT *, CASE WHEN regexp_matches(source_file, '^[0-9]{6}')
+                     THEN substr(source_file, 1, 4) || '-' || substr(source_file, 5, 2) END AS fm FROM rides)
+GROUP BY source_file, fm
+"""
+
+REPEATED_RIDE_IDS = """
+SELECT ride_id, CAST(count(*) AS BIGINT) AS rides,
+       CAST(count(DISTINCT (rideable_type, started_at, ended_at, start_station_name, start_station_id,
+                            end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng,
+                            member_casual)) AS BIGINT) AS distinct_trips,
+       CAST(count(DISTINCT source_file) AS BIGINT) AS files
+FROM rides GROUP BY ride_id HAVING count(*) > 1
+"""
+
 DURATION_HISTOGRAM = f"""
 WITH {_CTE_SAMPLE},
 v AS (SELECT trip_duration_minutes AS x FROM trip_sample WHERE trip_duration_minutes IS NOT NULL),

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.operators import charts, daily, distributions, monthly, stations
+from spokes.operators import charts, daily, distributions, monthly, quality, stations
 from spokes.operators.sample import trip_sample
-from spokes.plans.trip_tables import cleaned_trips, enriched_trips
+from spokes.plans.trip_tables import cleaned_trips, enriched_trips, raw_trips
 from spokes.plans.trip_tables import stations as station_table
 
 SAMPLE_FRACTION = 0.01
@@ -127,6 +127,20 @@ def mean_duration_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.mean_duration_by_member(chart_sample(spark, tables_dir))
 
 
+def mean_duration_by_member_all_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.duration_by_member(cleaned_trips(spark, tables_dir))
+
+
+# Data quality of the delivered files
+
+def late_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_trip_counts(raw_trips(spark, tables_dir))
+
+
+def repeated_ride_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_ride_ids(raw_trips(spark, tables_dir))
+
+
 # Distributions
 
 def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ CASES = {
     "top_start_stations_all_trips": (trip_reports.top_start_stations_all_trips, sql.TOP_START_STATIONS_ALL_TRIPS),
     "rider_counts": (trip_reports.rider_counts, sql.RIDER_COUNTS),
     "mean_duration_by_member": (trip_reports.mean_duration_by_member, sql.MEAN_DURATION_BY_MEMBER),
+    "mean_duration_by_member_all_trips": (trip_reports.mean_duration_by_member_all_trips,
+                                          sql.MEAN_DURATION_BY_MEMBER_ALL_TRIPS),
+    "late_trip_counts": (trip_reports.late_trip_counts, sql.LATE_TRIP_COUNTS),
+    "repeated_ride_ids": (trip_reports.repeated_ride_ids, sql.REPEATED_RIDE_IDS),
     "duration_histogram": (trip_reports.duration_histogram, sql.DURATION_HISTOGRAM),
     "duration_box_stats": (trip_reports.duration_box_stats, sql.DURATION_BOX_STATS),
     "duration_box_stats_by_bike": (trip_reports.duration_box_stats_by_bike, sql.DURATION_BOX_STATS_BY_BIKE),
