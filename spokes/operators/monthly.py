@@ -9,7 +9,7 @@ task ever gathers trip rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.functions import clock_text, rounded_mean, year_month
@@ -76,7 +76,7 @@ def member_month_metrics(trips: DataFrame) -> DataFrame:
     return monthly.groupBy("year_month").agg(*aggs)
 
 
-def _usage_entry(rider: str, with_details: bool) -> F.Column:
+def _usage_entry(rider: str, with_details: bool) -> Column:
     fields = [F.lit(rider).alias("member_type"),
               F.col(f"{rider}_rides").alias("total_rides"),
               clock_text(f"{rider}_max").alias("max_duration"),

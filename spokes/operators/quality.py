@@ -9,7 +9,7 @@ ride id repeated many times costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import year_month
@@ -19,7 +19,7 @@ from spokes.schemas import RAW_TRIP_FIELDS
 FILE_MONTH = r"^(\d{4})(\d{2})"
 
 
-def file_month(source_file) -> F.Column:
+def file_month(source_file: Column | str) -> Column:
     """``YYYY-MM`` of the month a monthly file covers, from its name; null if the name has none."""
     name = F.col(source_file) if isinstance(source_file, str) else source_file
     year, month = F.regexp_extract(name, FILE_MONTH, 1), F.regexp_extract(name, FILE_MONTH, 2)

@@ -10,7 +10,7 @@ from spokes.sources.exports import (
 )
 from spokes.sources.paths import is_complete, path_exists
 from spokes.sources.tables import read_table, replace_table, table_path
-from spokes.sources.trips_csv import read_trips_csv, require_not_null, write_trips_csv
+from spokes.sources.trips_csv import read_trips_csv, require_not_null
 from spokes.sources.vault_json import read_items, read_json_records, read_users, read_vaults
 
 __all__ = [
@@ -31,5 +31,4 @@ __all__ = [
     "replace_table",
     "require_not_null",
     "table_path",
-    "write_trips_csv",
 ]

@@ -55,13 +55,3 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
            .csv(path))
     rows = restore_empty_strings(raw).select("*", F.col("_metadata.file_name").alias("source_file"))
     return require_not_null(rows, ["ride_id"], "trip file")
-
-
-def write_trips_csv(trips: DataFrame, path: str) -> None:
-    """Writes raw trips as CSV part files in the monthly-file layout (no ``source_file`` column)."""
-    (trips.select(*RAW_TRIP_FIELDS.fieldNames())
-     .write.mode("overwrite")
-     .options(**TRIP_CSV_OPTIONS)
-     .option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
