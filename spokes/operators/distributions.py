@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokes.operators.sizing import broadcast_if_small
+
 MINUTES = "trip_duration_minutes"
 
 
@@ -84,14 +86,16 @@ def duration_box_stats(trips: DataFrame, by: str, column: str = MINUTES) -> Data
     ).select("*", (F.col("q3") - F.col("q1")).alias("iqr"))
     fences = fences.select("*", (F.col("q1") - 1.5 * F.col("iqr")).alias("low_fence"),
                            (F.col("q3") + 1.5 * F.col("iqr")).alias("high_fence"))
-    whiskers = (values.join(F.broadcast(fences.select("g", "low_fence", "high_fence")), "g")
+    # A value lies beyond a whisker exactly when it lies beyond that fence, so
+    # whiskers and outliers come from the same pass over the values.
+    v = F.col("v")
+    beyond = (v < F.col("low_fence")) | (v > F.col("high_fence"))
+    whiskers = (values.join(broadcast_if_small(fences.select("g", "low_fence", "high_fence")), "g")
                 .groupBy("g").agg(
-                    F.min(F.when(F.col("v") >= F.col("low_fence"), F.col("v"))).alias("lower_whisker"),
-                    F.max(F.when(F.col("v") <= F.col("high_fence"), F.col("v"))).alias("upper_whisker")))
-    outliers = (values.join(F.broadcast(whiskers), "g")
-                .groupBy("g").agg(F.count_if((F.col("v") < F.col("lower_whisker"))
-                                             | (F.col("v") > F.col("upper_whisker"))).alias("outliers")))
-    return (fences.join(whiskers, "g").join(outliers, "g")
+                    F.min(F.when(v >= F.col("low_fence"), v)).alias("lower_whisker"),
+                    F.max(F.when(v <= F.col("high_fence"), v)).alias("upper_whisker"),
+                    F.count_if(beyond).alias("outliers")))
+    return (fences.join(whiskers, "g")
             .select(F.col("g").alias(by), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
                     F.col("outliers").cast("long").alias("outliers"))
             .orderBy(by))
