@@ -28,7 +28,7 @@ from spokes.sources.exports import (
 from spokes.sources.tables import replace_table
 
 #: Bump when a cached result's definition changes, so old copies are not reused.
-CACHE_VERSION = "v1"
+CACHE_VERSION = "v2"
 
 MONTHLY_STATS_TEXT = T.StructType([
     T.StructField("year_month", T.StringType()),
