@@ -8,6 +8,7 @@ The standard run audits the listing taken in early July 2025 against a
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +18,8 @@ from spokes.session import work_dir
 from spokes.sources.exports import VERBATIM_CSV, export_json, read_csv_export, read_json_export
 from spokes.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 #: Parameters of the standard audit run.
 AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 MAX_AGE_DAYS = 90
@@ -61,7 +64,8 @@ def expiry_report(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     items, vaults = _tables(spark, tables_dir)
     report = audit.expiry_report(items, vaults, AS_OF, MAX_AGE_DAYS, [AUDITED_VAULT_ID])
     path = out_dir or work_dir(spark, "expiry_report")
-    write_report_csv(report, path)
+    expired = write_report_csv(report, path)
+    LOG.info("expiry report for vault %s: %d expired items written to %s", AUDITED_VAULT_ID, expired, path)
     return read_csv_export(spark, path, REPORT_SCHEMA)
 
 
@@ -70,7 +74,8 @@ def expiry_report_all_vaults(spark: SparkSession, tables_dir: str, out_dir: str
     items, vaults = _tables(spark, tables_dir)
     report = audit.expiry_report(items, vaults, AS_OF, MAX_AGE_DAYS, None, with_vault=True)
     path = out_dir or work_dir(spark, "expiry_report_all_vaults")
-    write_report_csv(report, path)
+    expired = write_report_csv(report, path)
+    LOG.info("expiry report for all managed vaults: %d expired items written to %s", expired, path)
     return read_csv_export(spark, path, REPORT_WITH_VAULT_SCHEMA)
 
 

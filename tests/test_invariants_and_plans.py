@@ -141,3 +141,12 @@ def test_broadcast_only_below_the_row_limit(spark, sf_dir):
                        trips.start_station_name == stations.station_name, "left")
     assert big.count() == small.count()
     assert "BroadcastHashJoin" in plan_text(small)
+
+
+def test_empty_sample_gives_empty_index_and_null_overview(spark, enriched):
+    empty = trip_sample(enriched.limit(0))
+    assert empty.count() == 0
+    row = distributions.trip_overview(empty).collect()
+    assert len(row) == 1
+    assert row[0].total_rides == 0
+    assert all(v is None for k, v in row[0].asDict().items() if k != "total_rides")
