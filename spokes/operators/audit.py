@@ -150,7 +150,8 @@ def delivery_log(outbox: DataFrame, responses: DataFrame) -> DataFrame:
     Retries give several rows per item. ``error_text`` is the response body
     of a failed attempt.
     """
-    wanted = broadcast_if_small(outbox.select(F.col("item_id").alias("_item_id")).distinct())
+    # The outbox ids are checkpointed so the size check and the join share one computation.
+    wanted = broadcast_if_small(outbox.select(F.col("item_id").alias("_item_id")).distinct().checkpoint(eager=True))
     ok = F.col("status_code") == 200
     return (responses.join(wanted, responses.item_id == wanted._item_id, "left_semi")
             .select("delivery_id", "item_id", "sent_at", "status_code",

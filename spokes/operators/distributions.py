@@ -84,8 +84,10 @@ def duration_box_stats(trips: DataFrame, by: str, column: str = MINUTES) -> Data
     fences = quartiles.select(
         "g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
     ).select("*", (F.col("q3") - F.col("q1")).alias("iqr"))
+    # One row per group, checkpointed so the percentiles are computed once for
+    # the size check, the whisker pass and the result.
     fences = fences.select("*", (F.col("q1") - 1.5 * F.col("iqr")).alias("low_fence"),
-                           (F.col("q3") + 1.5 * F.col("iqr")).alias("high_fence"))
+                           (F.col("q3") + 1.5 * F.col("iqr")).alias("high_fence")).checkpoint(eager=True)
     # A value lies beyond a whisker exactly when it lies beyond that fence, so
     # whiskers and outliers come from the same pass over the values.
     v = F.col("v")
