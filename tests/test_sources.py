@@ -19,6 +19,8 @@ from spokes.sources import (
     read_items,
     read_json_export,
     read_trips_csv,
+    read_users,
+    read_vaults,
 )
 
 HEADER = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,"
@@ -145,3 +147,22 @@ def test_cached_result_reuses_only_complete_output(spark):
     os.remove(os.path.join(path, "_SUCCESS"))
     assert cached_result(spark, path, build, write, read).first().n == 2
     assert len(calls) == 2
+
+
+def test_vault_and_user_listings_as_arrays_and_json_lines(spark):
+    folder = _scratch()
+    # Made-up vault and user listings.
+    vaults = [{"id": "v1", "name": "Private ", "type": "PERSONAL", "can_manage": True, "created_at": "2020-01-01T00:00:00Z"},
+              {"id": "v2", "name": "Infra – Prod", "type": "USER_CREATED", "can_manage": False,
+               "created_at": "2020-01-01T00:00:00Z"}]
+    users = [{"id": "u1", "name": "Ann", "email": "Ann@Example.com", "type": "MEMBER", "state": "ACTIVE",
+              "created_at": "2020-01-01T00:00:00Z"}]
+    _write(folder, "vaults.json", json.dumps(vaults))
+    _write(folder, "users.jsonl", "\n".join(json.dumps(u) for u in users) + "\n")
+    got = sorted((r.id, r.name, r.can_manage) for r in read_vaults(spark, os.path.join(folder, "vaults.json")).collect())
+    assert got == [("v1", "Private ", True), ("v2", "Infra – Prod", False)]
+    user = read_users(spark, os.path.join(folder, "users.jsonl"), json_lines=True).first()
+    assert (user.id, user.email, user.state) == ("u1", "Ann@Example.com", "ACTIVE")
+    _write(folder, "broken.json", '[{"id": "v1", "name": ')
+    with pytest.raises(Exception):
+        read_vaults(spark, os.path.join(folder, "broken.json")).collect()
