@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokes.functions import age_days, iso_local_datetime
 from spokes.operators.sizing import broadcast_if_small
+from spokes.session import checkpointed
 
 LOGIN = "LOGIN"
 ACTIVE = "ACTIVE"
@@ -151,7 +152,7 @@ def delivery_log(outbox: DataFrame, responses: DataFrame) -> DataFrame:
     of a failed attempt.
     """
     # The outbox ids are checkpointed so the size check and the join share one computation.
-    wanted = broadcast_if_small(outbox.select(F.col("item_id").alias("_item_id")).distinct().checkpoint(eager=True))
+    wanted = broadcast_if_small(checkpointed(outbox.select(F.col("item_id").alias("_item_id")).distinct()))
     ok = F.col("status_code") == 200
     return (responses.join(wanted, responses.item_id == wanted._item_id, "left_semi")
             .select("delivery_id", "item_id", "sent_at", "status_code",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.operators.sizing import broadcast_if_small
+from spokes.session import checkpointed
 
 MINUTES = "trip_duration_minutes"
 
@@ -86,8 +87,8 @@ def duration_box_stats(trips: DataFrame, by: str, column: str = MINUTES) -> Data
     ).select("*", (F.col("q3") - F.col("q1")).alias("iqr"))
     # One row per group, checkpointed so the percentiles are computed once for
     # the size check, the whisker pass and the result.
-    fences = fences.select("*", (F.col("q1") - 1.5 * F.col("iqr")).alias("low_fence"),
-                           (F.col("q3") + 1.5 * F.col("iqr")).alias("high_fence")).checkpoint(eager=True)
+    fences = checkpointed(fences.select("*", (F.col("q1") - 1.5 * F.col("iqr")).alias("low_fence"),
+                                        (F.col("q3") + 1.5 * F.col("iqr")).alias("high_fence")))
     # A value lies beyond a whisker exactly when it lies beyond that fence, so
     # whiskers and outliers come from the same pass over the values.
     v = F.col("v")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokes.functions import clock_text, rounded_mean, year_month
 from spokes.operators.clean import positive_trips
+from spokes.session import checkpointed
 
 #: The rider types the monthly reports describe, in report order.
 RIDER_TYPES = ("member", "casual")
@@ -105,8 +106,8 @@ def monthly_member_stats(trips: DataFrame, k: int = 5) -> DataFrame:
     fine = (_with_month(trips)
             .groupBy("year_month", "member_type", "start_station_name", "start_station_uuid", "rideable_type")
             .agg(F.count(F.lit(1)).alias("rides"), F.max(secs).alias("max_seconds"),
-                 F.sum(secs).alias("sum_seconds"), F.count(secs).alias("n_seconds"))
-            .checkpoint(eager=True))
+                 F.sum(secs).alias("sum_seconds"), F.count(secs).alias("n_seconds")))
+    fine = checkpointed(fine)
     aggs = []
     for rider in RIDER_TYPES:
         is_rider = F.col("member_type") == rider

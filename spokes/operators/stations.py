@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokes.functions import station_uuid
 from spokes.operators.sizing import broadcast_if_small
+from spokes.session import checkpointed
 
 SIDES = ("start", "end")
 
@@ -138,7 +139,7 @@ def attach_station_uuids(trips: DataFrame, stations: DataFrame) -> DataFrame:
     The name-to-uuid lookup is checkpointed first: it is built once, its
     size is known before deciding to broadcast it, and both joins read it.
     """
-    lookup = broadcast_if_small(station_lookup(stations).checkpoint(eager=True))
+    lookup = broadcast_if_small(checkpointed(station_lookup(stations)))
     starts = lookup.select(F.col("station_name").alias("_start_name"), F.col("uuid").alias("start_station_uuid"))
     ends = lookup.select(F.col("station_name").alias("_end_name"), F.col("uuid").alias("end_station_uuid"))
     return (trips

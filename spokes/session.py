@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings that suit these jobs at any scale: adaptive execution re-plans
 #: joins and shuffle sizes at runtime and splits skewed join partitions.
@@ -67,6 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint folder, with its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/spokes/{job}/{uuid.uuid4().hex}"
