@@ -4,8 +4,8 @@
     spark-submit path/to/spokes/__main__.py JOB TABLES_DIR OUTPUT ...
 
 ``TABLES_DIR`` holds the Parquet tables (``rides.parquet``,
-``station_overrides.parquet``, ``vaults.parquet``, ...). Nested columns are
-written as JSON text when the format is CSV.
+``station_overrides.parquet``, ``vaults.parquet``, ...). ``OUTPUT`` must not
+exist yet. Nested columns are written as JSON text when the format is CSV.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def run(argv: list[str] | None = None) -> int:
     elif args.format == "json":
         export_json(result, args.output)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokes.functions import sampled
 from spokes.operators.clean import positive_trips
 from spokes.session import work_dir
-from spokes.sources.tables import replace_table
+from spokes.sources.tables import write_table
 
 #: Column order of the sample, as the charts read it.
 SAMPLE_COLUMNS = [
@@ -43,7 +43,7 @@ def chronological_index(df: DataFrame, order: list[Column], name: str = "index")
     checkpoint folder, which must be on storage all executors share.
     """
     spark = df.sparkSession
-    positioned = replace_table(
+    positioned = write_table(
         df.orderBy(*order).select("*", F.monotonically_increasing_id().alias("_row_id")),
         work_dir(spark, "chronological_index"))
     part = F.shiftright(F.col("_row_id"), _PARTITION_SHIFT)

@@ -49,12 +49,13 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def write_report_csv(report: DataFrame, path: str) -> int:
-    """Writes a sorted report as CSV with a header (also when empty); returns its row count.
+    """Writes a sorted report as CSV with a header (also when empty) to the new path ``path``.
 
     Fields with commas, quotes or line breaks are quoted with doubled
     quotes and nothing is trimmed. The part files keep the sort order.
+    Returns the number of rows written.
     """
-    report.write.mode("overwrite").options(**VERBATIM_CSV).csv(path)
+    report.write.mode("errorifexists").options(**VERBATIM_CSV).csv(path)
     return report.sparkSession.read.schema(report.schema).options(**VERBATIM_CSV) \
         .option("multiLine", "true").csv(path).count()
 

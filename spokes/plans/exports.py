@@ -25,10 +25,10 @@ from spokes.sources.exports import (
     read_csv_export,
     read_json_export,
 )
-from spokes.sources.tables import replace_table
+from spokes.sources.tables import write_table
 
 #: Bump when a cached result's definition changes, so old copies are not reused.
-CACHE_VERSION = "v2"
+CACHE_VERSION = "v3"
 
 MONTHLY_STATS_TEXT = T.StructType([
     T.StructField("year_month", T.StringType()),
@@ -99,7 +99,7 @@ def chart_tables_refresh(spark: SparkSession, tables_dir: str, out_dir: str | No
     written = []
     for name, table in tables.items():
         path = f"{out_dir}/{name}"
-        scan = replace_table(table, path)
+        scan = write_table(table, path)
         written.append(scan.agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("chart"), F.lit(path).alias("path"), "rows"))
     result = written[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokes.operators.clean import CLEAN_COLUMNS, clean_trips
 from spokes.operators.stations import attach_station_uuids, build_stations
 from spokes.session import checkpoint_root, work_dir
-from spokes.sources.tables import read_table, replace_table
+from spokes.sources.tables import read_latest, read_table, write_table, write_version
 from spokes.sources.trips_csv import read_trips_csv
 
 
@@ -25,7 +25,7 @@ def load_trip_files(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
     The load fails as a whole on a null ride id or an unparsable value.
     Returns a scan of the written table.
     """
-    return replace_table(read_trips_csv(spark, files), out_dir)
+    return write_table(read_trips_csv(spark, files), out_dir)
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,17 +54,17 @@ def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_cleaned_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the cleaned trip table and returns a scan of it."""
-    return replace_table(cleaned_trips(spark, tables_dir), out_dir or work_dir(spark, "cleaned_trips"))
+    return write_table(cleaned_trips(spark, tables_dir), out_dir or work_dir(spark, "cleaned_trips"))
 
 
 def write_stations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the station table and returns a scan of it."""
-    return replace_table(stations(spark, tables_dir), out_dir or work_dir(spark, "stations"))
+    return write_table(stations(spark, tables_dir), out_dir or work_dir(spark, "stations"))
 
 
 def write_enriched_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the enriched trip table at its own path and returns a scan of it."""
-    return replace_table(enriched_trips(spark, tables_dir), out_dir or work_dir(spark, "enriched_trips"))
+    return write_table(enriched_trips(spark, tables_dir), out_dir or work_dir(spark, "enriched_trips"))
 
 
 def default_tables_root(spark: SparkSession, tables_dir: str) -> str:
@@ -76,14 +76,21 @@ def default_tables_root(spark: SparkSession, tables_dir: str) -> str:
 def build_trip_tables_from(raw: DataFrame, overrides: DataFrame | None, root: str) -> DataFrame:
     """Runs clean, stations and enrichment in order, each stage at its own path under ``root``.
 
-    ``root/cleaned``, ``root/stations`` and ``root/enriched`` are replaced on
-    every run; each stage reads only finished upstream tables, never the one
-    it replaces, so a rerun after a stop yields the same rows. Returns a scan
-    of the enriched table.
+    Every run writes a new version of ``root/cleaned``, ``root/stations``
+    and ``root/enriched`` (see :func:`stage_table`), which replaces the
+    earlier output for readers; each stage reads only the finished version
+    its predecessor just wrote, never the table it replaces. A run stopped
+    part-way leaves unfinished versions that are never read, and a rerun
+    yields the same rows. Returns a scan of the enriched table.
     """
-    cleaned = replace_table(clean_trips(raw), f"{root}/cleaned").select(*CLEAN_COLUMNS)
-    station_table = replace_table(build_stations(cleaned, overrides), f"{root}/stations")
-    return replace_table(attach_station_uuids(cleaned, station_table), f"{root}/enriched")
+    cleaned = write_version(clean_trips(raw), f"{root}/cleaned").select(*CLEAN_COLUMNS)
+    station_table = write_version(build_stations(cleaned, overrides), f"{root}/stations")
+    return write_version(attach_station_uuids(cleaned, station_table), f"{root}/enriched")
+
+
+def stage_table(spark: SparkSession, root: str, stage: str) -> DataFrame:
+    """The current ``cleaned``, ``stations`` or ``enriched`` table built under ``root``."""
+    return read_latest(spark, f"{root}/{stage}")
 
 
 def build_trip_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

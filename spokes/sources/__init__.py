@@ -9,12 +9,25 @@ from spokes.sources.exports import (
     read_json_export,
 )
 from spokes.sources.paths import is_complete, path_exists
-from spokes.sources.tables import read_table, replace_table, table_path
+from spokes.sources.tables import (
+    complete_versions,
+    latest_version,
+    new_version_path,
+    read_latest,
+    read_table,
+    table_path,
+    write_table,
+    write_version,
+)
 from spokes.sources.trips_csv import read_trips_csv, require_not_null
 from spokes.sources.vault_json import read_items, read_json_records, read_users, read_vaults
 
 __all__ = [
     "cached_result",
+    "complete_versions",
+    "latest_version",
+    "new_version_path",
+    "read_latest",
     "export_csv",
     "export_json",
     "is_complete",
@@ -28,7 +41,8 @@ __all__ = [
     "read_trips_csv",
     "read_users",
     "read_vaults",
-    "replace_table",
     "require_not_null",
     "table_path",
+    "write_table",
+    "write_version",
 ]

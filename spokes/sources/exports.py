@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokes.sources.paths import is_complete
+from spokes.sources.tables import latest_version, new_version_path
 
 #: CSV that round-trips text exactly: quotes doubled, nothing trimmed, a null
 #: is an empty field and an empty string is a quoted empty field (Spark's
@@ -36,12 +36,13 @@ def nested_as_json(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Writes CSV part files with a header; nested columns become JSON text.
+    """Writes CSV part files with a header to the new path ``path``; nested columns become JSON text.
 
     The header is written even when there are no rows. Row order follows
-    the DataFrame: sort it before calling when order matters.
+    the DataFrame: sort it before calling when order matters. The write
+    fails if ``path`` exists.
     """
-    nested_as_json(df).write.mode("overwrite").options(**VERBATIM_CSV).csv(path)
+    nested_as_json(df).write.mode("errorifexists").options(**VERBATIM_CSV).csv(path)
 
 
 #: What a quoted empty field reads as before it is turned back into "".
@@ -72,22 +73,26 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """Writes JSON Lines, one object per row, with null fields written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Writes JSON Lines to the new path ``path``, one object per row, null fields written as null."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def read_json_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def cached_result(spark: SparkSession, path: str, build: Callable[[], DataFrame],
+def cached_result(spark: SparkSession, root: str, build: Callable[[], DataFrame],
                   write: Callable[[DataFrame, str], None],
                   read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    """Returns the saved result at ``path``, computing and saving it first if needed.
+    """Returns the saved result under ``root``, computing and saving it first if needed.
 
     A result counts as saved only when its write finished (``_SUCCESS``
-    exists); a partial one is rebuilt in place.
+    exists). Without one, the result is built and written as a new version
+    folder under ``root``; a partial earlier write is left alone and never
+    read.
     """
-    if not is_complete(spark, path):
+    path = latest_version(spark, root)
+    if path is None:
+        path = new_version_path(root)
         write(build(), path)
     return read(spark, path)

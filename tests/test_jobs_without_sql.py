@@ -71,12 +71,15 @@ def test_build_trip_tables_is_safe_to_rerun(spark):
     tables = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="trip-tables-")
     first = spark_rows(trip_tables.build_trip_tables(spark, tables, root))
-    # A stop part-way leaves a stage without its completion marker; the rerun replaces it.
-    os.remove(os.path.join(root, "stations", "_SUCCESS"))
+    # A run stopped part-way leaves a stage version without its completion marker.
+    stopped = os.path.join(root, "stations", "v=99991231T000000000000-stopped")
+    spark.range(3).write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
     second = spark_rows(trip_tables.build_trip_tables(spark, tables, root))
     assert_same_rows(first, second)
     assert_same_rows(first, spark_rows(trip_tables.enriched_trips(spark, tables)))
-    assert_same_rows(spark_rows(spark.read.parquet(os.path.join(root, "cleaned"))),
+    assert_same_rows(spark_rows(trip_tables.stage_table(spark, root, "enriched")), first)
+    assert_same_rows(spark_rows(trip_tables.stage_table(spark, root, "cleaned")),
                      spark_rows(trip_tables.cleaned_trips(spark, tables)))
-    assert_same_rows(spark_rows(spark.read.parquet(os.path.join(root, "stations"))),
+    assert_same_rows(spark_rows(trip_tables.stage_table(spark, root, "stations")),
                      spark_rows(trip_tables.stations(spark, tables)))

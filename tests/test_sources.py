@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from spokes.plans.audit_reports import REPORT_SCHEMA, write_report_csv
 from spokes.sources import (
     cached_result,
+    complete_versions,
     export_csv,
     export_json,
     read_csv_export,
@@ -137,16 +138,19 @@ def test_cached_result_reuses_only_complete_output(spark):
         return spark.createDataFrame([(len(calls),)], "n int")
 
     def write(df, p):
-        df.write.mode("overwrite").parquet(p)
+        df.write.parquet(p)
 
     def read(s, p):
         return s.read.parquet(p)
 
     assert cached_result(spark, path, build, write, read).first().n == 1
     assert cached_result(spark, path, build, write, read).first().n == 1
-    os.remove(os.path.join(path, "_SUCCESS"))
+    [version] = complete_versions(spark, path)
+    # Removing the marker makes the saved result look like a stopped write.
+    os.remove(os.path.join(version.removeprefix("file:"), "_SUCCESS"))
     assert cached_result(spark, path, build, write, read).first().n == 2
     assert len(calls) == 2
+    assert len(complete_versions(spark, path)) == 1
 
 
 def test_vault_and_user_listings_as_arrays_and_json_lines(spark):
