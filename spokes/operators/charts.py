@@ -18,8 +18,14 @@ BIKE_TYPES = ("classic_bike", "docked_bike", "electric_bike")
 
 
 def flatten_member_usage(monthly: DataFrame) -> DataFrame:
-    """One row per month and rider type of the monthly statistics, without the inner arrays."""
-    return monthly.select("year_month", F.inline("member_usage")).select(
+    """One row per month and rider type of the monthly statistics, without the inner arrays.
+
+    Takes the full statistics (``member_usage``) or the brief without bike
+    and station arrays (``usage_details``); the flattened rows are the same,
+    and the brief needs no station dimension.
+    """
+    column = "member_usage" if "member_usage" in monthly.columns else "usage_details"
+    return monthly.select("year_month", F.inline(column)).select(
         "year_month", "member_type", "total_rides", "max_duration", "avg_duration")
 
 

@@ -73,7 +73,9 @@ def monthly_bike_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_member_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.flatten_member_usage(monthly_member_stats(spark, tables_dir))
+    # The flattened rows drop the bike and station arrays, so the brief (one
+    # scan, no station dimension) gives the same rows as the full statistics.
+    return charts.flatten_member_usage(monthly_usage_brief(spark, tables_dir))
 
 
 def usage_units(spark: SparkSession, tables_dir: str) -> DataFrame:

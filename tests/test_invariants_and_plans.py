@@ -150,3 +150,9 @@ def test_empty_sample_gives_empty_index_and_null_overview(spark, enriched):
     assert len(row) == 1
     assert row[0].total_rides == 0
     assert all(v is None for k, v in row[0].asDict().items() if k != "total_rides")
+
+
+def test_flattened_usage_is_the_same_from_full_statistics_and_brief(spark, sf_dir, enriched):
+    full = charts.flatten_member_usage(monthly.monthly_member_stats(enriched))
+    brief = charts.flatten_member_usage(monthly.monthly_usage_brief(trip_tables.cleaned_trips(spark, sf_dir)))
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, brief.collect()))
