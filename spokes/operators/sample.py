@@ -60,6 +60,18 @@ def chronological_index(df: DataFrame, order: list[Column], name: str = "index")
         *[F.col(c) for c in df.columns])
 
 
+def sample_rows(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """The sampled trips with a positive duration, with ``trip_duration_minutes``, unnumbered.
+
+    Works on cleaned or enriched trips: enrichment never changes the rows,
+    so both give the rows of the chart sample. Tables that only count or
+    measure the sample read this and skip the station lookup and the global
+    sort that the index needs.
+    """
+    return positive_trips(sample_trips(trips, fraction, seed)).withColumn(
+        "trip_duration_minutes", F.col("trip_duration_seconds") / 60)
+
+
 def trip_sample(enriched: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """The 12-column chart sample of enriched trips with a positive duration.
 
@@ -67,9 +79,8 @@ def trip_sample(enriched: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     the remaining columns, ascending with nulls first.
     ``trip_duration_minutes`` is the duration in seconds over 60.
     """
-    rows = positive_trips(sample_trips(enriched, fraction, seed)).select(
-        "ride_id", "rideable_type", "started_at", "ended_at",
-        (F.col("trip_duration_seconds") / 60).alias("trip_duration_minutes"),
+    rows = sample_rows(enriched, fraction, seed).select(
+        "ride_id", "rideable_type", "started_at", "ended_at", "trip_duration_minutes",
         "start_day_of_week", "start_station_name", "end_station_name", "member_type",
         "start_station_uuid", "end_station_uuid")
     order = [F.col(c).asc_nulls_first() for c in (

@@ -1,8 +1,11 @@
 """Trip report jobs: each takes the session and the tables folder and returns a DataFrame.
 
-The reports over the chart sample draw a repeatable 1% sample (seed 42) of
-the enriched trips; the ``*_all_trips`` variants run over every cleaned
-trip.
+The reports over the chart sample draw a repeatable 1% sample (seed 42).
+The sample itself (and its profile) is the indexed 12-column table over
+enriched trips; tables that only count or measure sampled trips read the
+same rows straight from the cleaned trips, skipping the station lookup and
+the global sort behind the index. The ``*_all_trips`` variants run over
+every cleaned trip.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.operators import charts, daily, distributions, monthly, quality, stations
-from spokes.operators.sample import trip_sample
+from spokes.operators.sample import sample_rows, trip_sample
 from spokes.plans.trip_tables import cleaned_trips, enriched_trips, raw_trips
 from spokes.plans.trip_tables import stations as station_table
 
@@ -24,6 +27,11 @@ def chart_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_sample(enriched_trips(spark, tables_dir), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
+def sampled_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the chart sample without index or station uuids, for tables that only count or measure them."""
+    return sample_rows(cleaned_trips(spark, tables_dir), SAMPLE_FRACTION, SAMPLE_SEED)
+
+
 # Weekday report
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +101,7 @@ def monthly_duration_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Shares and crosstabs
 
 def member_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.member_share(chart_sample(spark, tables_dir))
+    return charts.member_share(sampled_trips(spark, tables_dir))
 
 
 def member_share_all_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +109,7 @@ def member_share_all_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bike_type_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.bike_type_crosstab(chart_sample(spark, tables_dir))
+    return charts.bike_type_crosstab(sampled_trips(spark, tables_dir))
 
 
 def bike_type_crosstab_all_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,12 +117,12 @@ def bike_type_crosstab_all_trips(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def station_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.station_crosstab(chart_sample(spark, tables_dir)).orderBy(
+    return charts.station_crosstab(sampled_trips(spark, tables_dir)).orderBy(
         F.col("Total").desc(), "start_station_name")
 
 
 def top_start_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.top_start_stations(chart_sample(spark, tables_dir))
+    return charts.top_start_stations(sampled_trips(spark, tables_dir))
 
 
 def top_start_stations_all_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,11 +130,11 @@ def top_start_stations_all_trips(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def rider_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.rider_counts(chart_sample(spark, tables_dir))
+    return charts.rider_counts(sampled_trips(spark, tables_dir))
 
 
 def mean_duration_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.mean_duration_by_member(chart_sample(spark, tables_dir))
+    return charts.mean_duration_by_member(sampled_trips(spark, tables_dir))
 
 
 def mean_duration_by_member_all_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,15 +154,15 @@ def repeated_ride_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Distributions
 
 def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.duration_histogram(chart_sample(spark, tables_dir))
+    return distributions.duration_histogram(sampled_trips(spark, tables_dir))
 
 
 def duration_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.duration_box_stats(chart_sample(spark, tables_dir), "member_type")
+    return distributions.duration_box_stats(sampled_trips(spark, tables_dir), "member_type")
 
 
 def duration_box_stats_by_bike(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.duration_box_stats(chart_sample(spark, tables_dir), "rideable_type")
+    return distributions.duration_box_stats(sampled_trips(spark, tables_dir), "rideable_type")
 
 
 def duration_box_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +170,7 @@ def duration_box_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def duration_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.duration_density(chart_sample(spark, tables_dir))
+    return distributions.duration_density(sampled_trips(spark, tables_dir))
 
 
 def describe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,4 +178,4 @@ def describe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.trip_overview(chart_sample(spark, tables_dir))
+    return distributions.trip_overview(sampled_trips(spark, tables_dir))

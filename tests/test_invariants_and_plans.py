@@ -156,3 +156,11 @@ def test_flattened_usage_is_the_same_from_full_statistics_and_brief(spark, sf_di
     full = charts.flatten_member_usage(monthly.monthly_member_stats(enriched))
     brief = charts.flatten_member_usage(monthly.monthly_usage_brief(trip_tables.cleaned_trips(spark, sf_dir)))
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, brief.collect()))
+
+
+def test_chart_tables_agree_on_indexed_and_unindexed_sample(spark, sf_dir):
+    indexed = trip_reports.chart_sample(spark, sf_dir)
+    rows = trip_reports.sampled_trips(spark, sf_dir)
+    for table in (charts.member_share, charts.rider_counts, distributions.trip_overview,
+                  distributions.duration_histogram):
+        assert sorted(map(tuple, table(indexed).collect())) == sorted(map(tuple, table(rows).collect()))
