@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from spokes.functions import clock_text, rounded_mean, year_month
 from spokes.operators.clean import positive_trips
+from spokes.operators.sizing import broadcast_if_small
+from spokes.operators.stations import station_lookup
 from spokes.session import checkpointed
 
 #: The rider types the monthly reports describe, in report order.
@@ -88,26 +90,21 @@ def _usage_entry(rider: str, with_details: bool) -> Column:
     return F.struct(*fields)
 
 
-def monthly_member_stats(trips: DataFrame, k: int = 5) -> DataFrame:
-    """The nested monthly report over enriched trips, ordered by month.
-
-    One row per month of trips with a positive duration. ``member_usage``
-    always has two entries, ``member`` then ``casual``; a rider type with no
-    trips that month has 0 rides and null durations and arrays. Trips of
-    other rider types count in neither entry but still make their month
-    appear.
-
-    Trips are aggregated once, by month, rider type, start station and bike
-    type, and that small result is checkpointed; the monthly measures, the
-    bike counts and the station counts are all rolled up from it, so the
-    trips are read a single time.
-    """
+def _fine_counts(trips: DataFrame, keys: list[str]) -> DataFrame:
     secs = F.col("trip_duration_seconds")
-    fine = (_with_month(trips)
-            .groupBy("year_month", "member_type", "start_station_name", "start_station_uuid", "rideable_type")
+    return (_with_month(trips).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("rides"), F.max(secs).alias("max_seconds"),
                  F.sum(secs).alias("sum_seconds"), F.count(secs).alias("n_seconds")))
-    fine = checkpointed(fine)
+
+
+def _with_start_uuid(counts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Adds ``start_station_uuid`` to aggregated rows by start station name (as trip enrichment does)."""
+    lookup = broadcast_if_small(checkpointed(station_lookup(stations)))
+    named = lookup.select(F.col("station_name").alias("_name"), F.col("uuid").alias("start_station_uuid"))
+    return counts.join(named, counts.start_station_name == named._name, "left").drop("_name")
+
+
+def _report_from_counts(fine: DataFrame, k: int) -> DataFrame:
     aggs = []
     for rider in RIDER_TYPES:
         is_rider = F.col("member_type") == rider
@@ -130,6 +127,46 @@ def monthly_member_stats(trips: DataFrame, k: int = 5) -> DataFrame:
             .orderBy(F.col("year_month").asc_nulls_first()))
 
 
+def monthly_member_stats(trips: DataFrame, k: int = 5) -> DataFrame:
+    """The nested monthly report over enriched trips, ordered by month.
+
+    One row per month of trips with a positive duration. ``member_usage``
+    always has two entries, ``member`` then ``casual``; a rider type with no
+    trips that month has 0 rides and null durations and arrays. Trips of
+    other rider types count in neither entry but still make their month
+    appear.
+
+    Trips are aggregated once, by month, rider type, start station and bike
+    type, and that small result is checkpointed; the monthly measures, the
+    bike counts and the station counts are all rolled up from it, so the
+    trips are read a single time.
+    """
+    fine = _fine_counts(trips, ["year_month", "member_type", "start_station_name", "start_station_uuid",
+                                "rideable_type"])
+    return _report_from_counts(checkpointed(fine), k)
+
+
+def monthly_member_stats_from_stations(cleaned: DataFrame, stations: DataFrame, k: int = 5) -> DataFrame:
+    """:func:`monthly_member_stats` from cleaned trips and the station table, without enriching trips.
+
+    A trip's start uuid is a function of its start station name, so trips
+    are aggregated by name and the uuid is attached to the aggregate. The
+    join then touches one row per month, rider type, station and bike type
+    instead of every trip, even when the station lookup is too large to
+    broadcast.
+    """
+    fine = _fine_counts(cleaned, ["year_month", "member_type", "start_station_name", "rideable_type"])
+    return _report_from_counts(checkpointed(_with_start_uuid(fine, stations)), k)
+
+
+def station_ride_counts_from_stations(cleaned: DataFrame, stations: DataFrame) -> DataFrame:
+    """:func:`station_ride_counts` from cleaned trips and the station table, joining only the aggregate."""
+    counts = (_with_month(cleaned).groupBy("year_month", "member_type", "start_station_name")
+              .agg(F.count(F.lit(1)).alias("total_rides")))
+    return _with_start_uuid(counts, stations).select(
+        "year_month", "member_type", "start_station_name", "start_station_uuid", "total_rides")
+
+
 def monthly_usage_brief(trips: DataFrame) -> DataFrame:
     """The monthly report without the bike and station arrays, in ``usage_details``."""
     return (member_month_metrics(trips)

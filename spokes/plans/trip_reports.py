@@ -65,7 +65,8 @@ def unvalidated_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Monthly reports
 
 def monthly_member_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly.monthly_member_stats(enriched_trips(spark, tables_dir))
+    cleaned = cleaned_trips(spark, tables_dir)
+    return monthly.monthly_member_stats_from_stations(cleaned, station_table(spark, tables_dir))
 
 
 def monthly_usage_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def monthly_usage_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_month_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly.station_ride_counts(enriched_trips(spark, tables_dir))
+    cleaned = cleaned_trips(spark, tables_dir)
+    return monthly.station_ride_counts_from_stations(cleaned, station_table(spark, tables_dir))
 
 
 def monthly_bike_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

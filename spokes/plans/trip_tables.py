@@ -68,7 +68,7 @@ def write_enriched_trips(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def default_tables_root(spark: SparkSession, tables_dir: str) -> str:
-    """A stable folder for the trip tables built from ``tables_dir``, so reruns replace them."""
+    """A stable folder for the trip tables built from ``tables_dir``, where reruns add newer versions."""
     key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/spokes/trip_tables/{key}"
 

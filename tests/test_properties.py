@@ -71,3 +71,5 @@ def test_trip_jobs_equal_reference_sql(spark, rows):
     assert_same_rows(spark_rows(enriched), duck_rows(con, sql.ENRICHED_TRIPS))
     assert_same_rows(spark_rows(daily.daily_summary(cleaned)), duck_rows(con, sql.DAILY_SUMMARY))
     assert_same_rows(spark_rows(monthly.monthly_member_stats(enriched)), duck_rows(con, sql.MONTHLY_MEMBER_STATS))
+    assert_same_rows(spark_rows(monthly.monthly_member_stats_from_stations(cleaned, station_table)),
+                     duck_rows(con, sql.MONTHLY_MEMBER_STATS))
