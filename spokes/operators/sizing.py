@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count runs one job over ``df``, so pass a lookup that is cheap to
-    count (an aggregate or a written stage table). Beyond the limit the
-    join falls back to a shuffle join, where adaptive execution still splits
-    skewed partitions.
+    ``max_rows`` defaults to :data:`BROADCAST_MAX_ROWS`. The count runs one
+    job over ``df``, so pass a lookup that is cheap to count (an aggregate
+    or a written stage table). Beyond the limit the join falls back to a
+    shuffle join, where adaptive execution still splits skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
