@@ -100,9 +100,18 @@ def rider_counts(trips: DataFrame) -> DataFrame:
 
 
 def mean_duration_by_member(trips: DataFrame) -> DataFrame:
-    """Rides and mean minutes per known rider type."""
+    """Rides and mean minutes per known rider type.
+
+    Minutes are whole seconds over 60, so the mean is taken exactly: the
+    seconds are recovered and summed as whole numbers, and the sum is
+    divided once. The result does not depend on the order rows are added.
+    """
+    minutes = F.col("trip_duration_minutes")
+    whole_seconds = F.round(minutes * 60).cast("long")
     return (trips.where(F.col("member_type").isNotNull()).groupBy("member_type")
-            .agg(F.count(F.lit(1)).alias("rides"), F.avg("trip_duration_minutes").alias("mean_minutes"))
+            .agg(F.count(F.lit(1)).alias("rides"), F.sum(whole_seconds).alias("_seconds"),
+                 F.count(minutes).alias("_n"))
+            .select("member_type", "rides", (F.col("_seconds") / F.col("_n") / 60).alias("mean_minutes"))
             .orderBy("member_type"))
 
 

@@ -297,7 +297,9 @@ FROM trip_sample
 
 MEAN_DURATION_BY_MEMBER = f"""
 WITH {_CTE_SAMPLE}
-SELECT member_type, CAST(count(*) AS BIGINT) AS rides, avg(trip_duration_minutes) AS mean_minutes
+SELECT member_type, CAST(count(*) AS BIGINT) AS rides,
+       CAST(sum(CAST(round(trip_duration_minutes * 60) AS BIGINT)) AS DOUBLE) / count(trip_duration_minutes) / 60
+         AS mean_minutes
 FROM trip_sample WHERE member_type IS NOT NULL GROUP BY member_type
 """
 

@@ -57,7 +57,7 @@ CASES = {
 }
 
 #: Sums of many doubles, added in a different order by each engine.
-LOOSE = {"duration_density": 7, "mean_duration_by_member": 12}
+LOOSE = {"duration_density": 7}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
