@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def integers(column: pa.Array) -> np.ndarray:
@@ -13,6 +15,17 @@ def integers(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
 
 
+def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, in batches with about ``max_bytes`` of text or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // max_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if a < b:
+                yield batch.slice(a, b - a)
+
+
 def blobs(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per slice ``data[bounds[i]:bounds[i + 1]]``."""
     data = np.ascontiguousarray(data)
@@ -63,3 +76,33 @@ def group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
 
 def _same_group(before: pa.Table, after: pa.Table, keys: Sequence[str]) -> bool:
     return all(before[k][before.num_rows - 1] == after[k][0] for k in keys)
+
+
+def recurring_rows(rows: DataFrame, key: str, distinct: bool = False) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` is on more than one row.
+
+    All columns are non-null 64-bit integers. With ``distinct``, equal rows
+    count once and are returned once. Rows are shuffled by ``key``, sorted and
+    then streamed, so a very frequent key takes no more memory than a rare one.
+    """
+    names = [key, *(c for c in rows.columns if c != key)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, met = np.zeros((len(names), 0), np.int64), False  # the last row waits for the next batch
+        for batch in batches:
+            table = np.concatenate([waiting, np.stack([integers(batch[c]) for c in names])], 1)
+            if distinct and table.shape[1]:
+                table = table[:, np.append(True, (table[:, 1:] != table[:, :-1]).any(0))]
+            same = table[0, 1:] == table[0, :-1]
+            kept = np.append(same, False) | np.append(met, same)
+            yield _batch(table[:, :-1][:, kept[:-1]], names)
+            waiting, met = table[:, -1:], bool(kept[-1])
+        if met:
+            yield _batch(waiting, names)
+
+    return (rows.select(*names).repartition(key).sortWithinPartitions(*(names if distinct else [key]))
+            .mapInArrow(run, ", ".join(f"{c} long" for c in names)))
+
+
+def _batch(table: np.ndarray, names: Sequence[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in table], list(names))

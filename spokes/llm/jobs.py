@@ -3,14 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokes.llm.phrases import benchmark_matches
+from spokes.llm.repeats import cut_repeats
 from spokes.llm.similarity import Similarity, similar_documents
 from spokes.sources.tables import read_table
 
 #: Near copies share 85% of their four-word shingles.
 NEAR_COPIES = Similarity(width=4, percent=85)
+#: Words in a row that make a passage repeated, or leaked from a benchmark.
+REPEATED_WORDS, LEAKED_WORDS = 35, 10
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies each document belongs to."""
     return similar_documents(read_table(spark, tables_dir, "documents"), NEAR_COPIES)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the words that stay."""
+    cut = cut_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), REPEATED_WORDS)
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many words of them."""
+    found = benchmark_matches(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                              read_table(spark, tables_dir, "benchmark"), LEAKED_WORDS)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

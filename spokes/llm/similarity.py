@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.arrow import blobs, group_starts, integers, whole_groups
+from spokes.llm.arrow import blobs, group_starts, integers, pieces, recurring_rows, whole_groups
 from spokes.llm.components import connected_components
 from spokes.llm.words import FOLDED_WORDS, mix, split_words, window_hashes
 from spokes.operators.sizing import broadcast_if_small
@@ -186,7 +186,7 @@ def text_key(text: str) -> Column:
 
 def _set_keys(texts: DataFrame, measure: Similarity) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = shingles(batch["text"], measure.width)
             keys = pa.array(sets.keys().view(np.int64), mask=sets.sizes == 0)
             yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array(sets.sizes), keys], ["text_key", "n_shingles", "set_key"])
@@ -199,7 +199,7 @@ def _shared_tiles(texts: DataFrame, measure: Similarity) -> DataFrame:
     bands = measure.bands()
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = shingles(batch["text"], measure.width)
             keys = sets.keys()
             once = np.zeros(len(keys), bool)
@@ -209,25 +209,7 @@ def _shared_tiles(texts: DataFrame, measure: Similarity) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tile[kept].view(np.int64)), pa.array(keys[owner[kept]].view(np.int64))], ["tile", "set_key"])
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # rows come sorted; the last one waits until the next is known
-        tile, key, met = np.zeros(0, np.int64), np.zeros(0, np.int64), False
-        for batch in batches:
-            tile = np.append(tile, integers(batch["tile"]))
-            key = np.append(key, integers(batch["set_key"]))
-            new = np.ones(len(tile), bool)
-            new[1:] = (tile[1:] != tile[:-1]) | (key[1:] != key[:-1])
-            tile, key = tile[new], key[new]
-            same = tile[1:] == tile[:-1]
-            kept = np.append(same, False) | np.append(met, same)
-            yield _pairs(tile[:-1][kept[:-1]], key[:-1][kept[:-1]], "tile", "set_key")
-            tile, key, met = tile[-1:], key[-1:], bool(kept[-1]) if len(kept) else False
-        if met:
-            yield _pairs(tile, key, "tile", "set_key")
-
-    schema = "tile long, set_key long"
-    return (texts.mapInArrow(emit, schema).repartition("tile").sortWithinPartitions("tile", "set_key")
-            .mapInArrow(shared, schema))
+    return recurring_rows(texts.mapInArrow(emit, "tile long, set_key long"), "tile", distinct=True)
 
 
 def _pairs(a: np.ndarray, b: np.ndarray, *names: str) -> pa.RecordBatch:
@@ -237,7 +219,7 @@ def _pairs(a: np.ndarray, b: np.ndarray, *names: str) -> pa.RecordBatch:
 def _compared_sets(texts: DataFrame, compared: DataFrame, measure: Similarity) -> DataFrame:
     """``(set_key, size, bitmap, hashes)`` of the sets of ``compared(set_key, text_key)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = shingles(batch["text"], measure.width)
             maps = [bitmap(sets.hashes[a:b]) for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
