@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from spokes.llm.arrow import integers, pieces, recurring_rows
 from spokes.llm.similarity import text_key
 from spokes.llm.words import WRITTEN_WORDS, Words, split_words, window_hashes
-from spokes.operators.sizing import broadcast_if_small
 from spokes.session import work_dir
 from spokes.sources.tables import write_table
 
@@ -81,7 +80,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                 [pa.array(window_hashes(words, width)[starts].view(np.int64)), pa.array(integers(batch["text_key"])[owner]),
                  pa.array(starts - words.bounds[owner])], ["window", "text_key", "start"])
 
-    extended = texts.join(broadcast_if_small(seeds), "text_key").mapInArrow(windows, "window long, text_key long, start long")
+    extended = texts.join(seeds, "text_key").mapInArrow(windows, "window long, text_key long, start long")
     repeats = recurring_rows(extended, "window").groupBy("text_key").agg(F.collect_set("start").alias("starts"))
     return write_table(repeats, f"{work}/repeats")
 
@@ -96,7 +95,7 @@ def cut_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed")]
     repeats = repeated_windows(docs, width).withColumnRenamed("text_key", "_text_key")
-    joined = (docs.select(*columns).withColumn("_text_key", text_key("text")).join(broadcast_if_small(repeats), "_text_key", "left")
+    joined = (docs.select(*columns).withColumn("_text_key", text_key("text")).join(repeats, "_text_key", "left")
               .drop("_text_key").withColumnRenamed("starts", "_starts")
               .withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}))
     result = joined.drop("_starts")
