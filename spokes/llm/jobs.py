@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.llm.addresses import Rule, address_key, host_of, judged_addresses, path_of
+from spokes.llm.columns import words_of
 from spokes.llm.phrases import benchmark_matches
+from spokes.llm.quality import judged
 from spokes.llm.repeats import cut_repeats
 from spokes.llm.similarity import Similarity, similar_documents
+from spokes.llm.warc import read_archives, write_archives
+from spokes.session import work_dir
 from spokes.sources.tables import read_table
 
 #: Near copies share 85% of their four-word shingles.
 NEAR_COPIES = Similarity(width=4, percent=85)
 #: Words in a row that make a passage repeated, or leaked from a benchmark.
 REPEATED_WORDS, LEAKED_WORDS = 35, 10
+#: Which parts of the web to crawl.
+ADDRESS_RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+                 Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
+#: Insults that get a page's address on the block list.
+ABUSE = r"(?i)\b(?:idiot|moron|loser|scum|worthless|pathetic|disgusting|stupid)\b"
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,8 +34,7 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of the words that stay."""
     cut = cut_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), REPEATED_WORDS)
-    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words_of("text"), " "), 256).alias("kept_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +43,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "benchmark"), LEAKED_WORDS)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents read like running text of their language."""
+    return judged(read_table(spark, tables_dir, "documents"))
+
+
+def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be crawled again: by path rules, else by what their text held last time."""
+    pages = read_table(spark, tables_dir, "pages")
+    seen = pages.where(F.col("html").rlike(ABUSE)).select(host_of("url").alias("host"), path_of("url").alias("path"))
+    return judged_addresses(pages, ADDRESS_RULES, seen.select(address_key().alias("key")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages as read back from the WARC archives they are written to."""
+    path = f"{work_dir(spark, 'archived-pages')}/warc"
+    write_archives(read_table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, path).drop("url", "payload")
