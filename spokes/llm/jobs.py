@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from spokes.llm.phrases import benchmark_matches
 from spokes.llm.quality import judged
 from spokes.llm.repeats import cut_repeats
 from spokes.llm.similarity import Similarity, similar_documents
+from spokes.llm.tokens import length_histogram, read_token_files, write_token_files
 from spokes.llm.warc import read_archives, write_archives
 from spokes.session import work_dir
 from spokes.sources.tables import read_table
@@ -22,6 +25,8 @@ REPEATED_WORDS, LEAKED_WORDS = 35, 10
 #: Which parts of the web to crawl.
 ADDRESS_RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
                  Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
+#: A file in the folder of public tokenizers, and the id that ends a document.
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
 #: Insults that get a page's address on the block list.
 ABUSE = r"(?i)\b(?:idiot|moron|loser|scum|worthless|pathetic|disgusting|stupid)\b"
 
@@ -62,3 +67,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'archived-pages')}/warc"
     write_archives(read_table(spark, tables_dir, "pages"), path)
     return read_archives(spark, path).drop("url", "payload")
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the corpus, as read back from the token files."""
+    path = f"{work_dir(spark, 'token-files')}/ids"
+    width = write_token_files(read_table(spark, tables_dir, "documents"), path, _tokenizer(TOKENIZER, tokenizers), END_ID)
+    return read_token_files(spark, path, width)
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How long documents are in tokens, and what every context limit would keep of them."""
+    return length_histogram(read_table(spark, tables_dir, "documents"), _tokenizer(TOKENIZER, tokenizers), END_ID)
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
