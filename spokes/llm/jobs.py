@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from spokes.llm.addresses import Rule, address_key, host_of, judged_addresses, path_of
 from spokes.llm.columns import words_of
+from spokes.llm.grading import graded, ratings_of, train
 from spokes.llm.phrases import benchmark_matches
+from spokes.llm.pieces import encoded
 from spokes.llm.quality import judged
 from spokes.llm.repeats import cut_repeats
 from spokes.llm.similarity import Similarity, similar_documents
@@ -27,6 +29,8 @@ ADDRESS_RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rul
                  Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
 #: A file in the folder of public tokenizers, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+#: A SentencePiece model in the same folder.
+PIECES = "piece_bpe_32k.model"
 #: Insults that get a page's address on the block list.
 ABUSE = r"(?i)\b(?:idiot|moron|loser|scum|worthless|pathetic|disgusting|stupid)\b"
 
@@ -83,3 +87,15 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None =
 
 def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grade that a classifier, fitted to the rated documents, expects of each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = train(docs, ratings_of(read_table(spark, tables_dir, "labels")))
+    return graded(docs.select("doc_id", "text"), model).drop("text")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and its text decoded from them."""
+    return encoded(read_table(spark, tables_dir, "documents"), _tokenizer(PIECES, tokenizers))

@@ -15,6 +15,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -100,12 +101,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     links = write_table(placed.mapInArrow(_rows(candidates, file=pa.string(), start=pa.int64(), next=pa.int64()),
                                           "file string, start long, next long").where("start > 0"), f"{work}/links")
-    records = _reached(links)
-    # a piece off the chain belongs to the last record before it
-    owner = F.last(F.when(F.col("real"), F.col("start")), ignorenulls=True).over(_in_order("start"))
-    owned = links.join(records.withColumn("real", F.lit(True)), ["file", "start"], "left").select("file", "start", owner.alias("record"))
+    owned = links.groupBy("file").applyInArrow(_chained, "file string, start long, record long")
     broken = checkpointed(owned.where("start != record"))
-
     raw = placed.mapInArrow(_rows(_pieces, file=pa.string(), start=pa.int64(), data=pa.binary()), "file string, start long, data binary").where("start > 0")
     if broken.isEmpty():
         joined = raw.select("data")
@@ -164,21 +161,25 @@ def _rows(function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], **typ
     return run
 
 
-def _reached(links: DataFrame) -> DataFrame:
-    """``(file, start)`` of the candidates on the chain from each file's first record."""
-    first = len(MAGIC)
-    known = links.select("file", "start")
-    jumps = checkpointed(links.where("next is not null").join(known.withColumnRenamed("start", "next"), ["file", "next"]).select("file", "start", "next"))
-    reached = checkpointed(links.where(F.col("start") == first).select("file", "start"))
-    count = reached.count()
-    while True:
-        further = reached.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start"))
-        reached = checkpointed(reached.union(further).distinct())
-        before, count = count, reached.count()
-        if count == before:
-            return reached
-        far = jumps.select("file", F.col("start").alias("next"), F.col("next").alias("far"))
-        jumps = checkpointed(jumps.join(far, ["file", "next"]).select("file", "start", F.col("far").alias("next")))
+def _chained(links: pa.Table) -> pa.Table:
+    """For each candidate of a file, the record that it is or lies in.
+
+    Only the places of candidates come together here, some bytes for each
+    record of one archive file.
+    """
+    links = links.sort_by("start")
+    start = links["start"].to_numpy()
+    follows = links["next"].fill_null(-1).to_numpy()
+    jump = np.searchsorted(start, follows)
+    jump = np.where(np.append(start, -2)[jump] == follows, jump, len(start))  # a last place that leads nowhere else
+    jump = np.append(jump, len(start))
+    reached = np.zeros(len(jump), bool)
+    reached[0] = True
+    for _ in range(len(start).bit_length() + 1):
+        reached[jump[reached]] = True
+        jump = jump[jump]
+    record = np.maximum.accumulate(np.where(reached[:-1], start, 0))
+    return pa.table({"file": links["file"], "start": start, "record": record})
 
 
 def _parsed(data: bytes) -> tuple:
