@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.arrow import blobs, pieces
+from spokes.llm.arrow import pieces
 from spokes.llm.words import FOLDED_WORDS, mix, split_words
 
 #: Hash buckets, each with one weight.
@@ -23,7 +24,7 @@ BUCKETS = 1 << 20
 #: Texts of the sample that must have a feature for it to count.
 MIN_TEXTS = 15
 #: Rated texts that a model is fitted on at most, chosen by a hash of their text.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 6000
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,22 +59,20 @@ class GradeModel:
         return _logistic(scores - self.thresholds[grade - 1])
 
     @classmethod
-    def fit(cls, buckets: np.ndarray, bounds: np.ndarray, grades: np.ndarray, steps: int = 60, rate: float = 0.5, penalty: float = 2e-4) -> GradeModel:
+    def fit(cls, owner: np.ndarray, buckets: np.ndarray, shares: np.ndarray, grades: np.ndarray, steps: int = 60, rate: float = 0.5, penalty: float = 2e-4) -> GradeModel:
         """By gradient steps on the likelihood of all grades at once.
 
+        ``shares[i]`` is how often text ``owner[i]`` has feature ``buckets[i]``,
+        by the root of its size, and ``grades`` holds the grade of each text.
         Features of few texts are left out and frequent ones count for less.
         Without texts the model gives every text the same middle grade.
         """
-        size = np.diff(bounds)
-        n, top = len(size), max(1, int(grades.max(initial=1)))
-        owner = np.repeat(np.arange(n), size)
-        pairs, counts = np.unique(owner * BUCKETS + buckets, return_counts=True)
-        owner, buckets = pairs // BUCKETS, pairs % BUCKETS
+        n, top = len(grades), max(1, int(grades.max(initial=1)))
         found = np.bincount(buckets, minlength=BUCKETS)
         telling = np.where(found >= MIN_TEXTS, np.log((n + 1) / (found + 1)), 0)
-        value = counts * telling[buckets] / np.sqrt(size[owner])
-        used = value > 0
-        owner, buckets, value = owner[used], buckets[used], value[used]
+        used = telling[buckets] > 0
+        owner, buckets = owner[used], buckets[used]
+        value = (shares[used] * telling[buckets]).astype(np.float32)
         parameters = np.concatenate([np.zeros(BUCKETS), np.arange(top) * 2.0 - 2 * top + 1])
         first, second = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, steps + 1 if n else 1):
@@ -100,16 +99,30 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, ratings: DataFrame) -> GradeModel:
     """Fits a model to ``ratings(doc_id, grade)`` of documents, with grades from 0; null grades and texts are left out."""
     rated = docs.select("doc_id", "text").join(ratings.where("grade is not null"), "doc_id").where("text is not null")
-    sample = rated.select("text", "grade", F.xxhash64("text").alias("order")).orderBy("order", "grade").limit(SAMPLE_ROWS)
+    sample = rated.select("text", "grade", F.xxhash64("text").alias("order")).where(F.col("order") <= _last_of_sample(rated)).limit(SAMPLE_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            yield pa.RecordBatch.from_arrays([batch["grade"], blobs(*features(batch["text"]))], ["grade", "buckets"])
-
-    rows = sample.select("text", F.col("grade").cast("long")).mapInArrow(run, "grade long, buckets binary").toArrow()
-    values = rows["buckets"].to_pylist()
-    bounds = np.append(0, np.cumsum([len(v) // 4 for v in values], dtype=np.int64))
-    return GradeModel.fit(np.frombuffer(b"".join(values), np.uint32).astype(np.int64), bounds, rows["grade"].to_numpy())
+            found, bounds = features(batch["text"])
+            each = [np.unique(found[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            shares = [(counts / np.sqrt(max(1, counts.sum()))).astype(np.float32).tobytes() for _, counts in each]
+            yield pa.RecordBatch.from_arrays(
+                [batch["grade"], pa.array([buckets.tobytes() for buckets, _ in each], pa.binary()), pa.array(shares, pa.binary())],
+                ["grade", "buckets", "shares"])
+
+    rows = sample.select("text", F.col("grade").cast("long")).mapInArrow(run, "grade long, buckets binary, shares binary").toArrow()
+    buckets = np.frombuffer(b"".join(rows["buckets"].to_pylist()), np.uint32).astype(np.int32)
+    shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float32)
+    sizes = pc.binary_length(rows["buckets"]).to_numpy() // 4
+    grades = rows["grade"].to_numpy()
+    del rows
+    return GradeModel.fit(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), buckets, shares, grades)
+
+
+def _last_of_sample(rated: DataFrame) -> int:
+    """The hash up to which about :data:`SAMPLE_ROWS` texts lie."""
+    last = rated.select(F.xxhash64("text").alias("order")).orderBy("order").limit(SAMPLE_ROWS).agg(F.max("order")).first()[0]
+    return 0 if last is None else last
 
 
 def graded(docs: DataFrame, model: GradeModel, min_chance: float = 0.6) -> DataFrame:
