@@ -23,7 +23,7 @@ from spokes.llm.words import FOLDED_WORDS, mix, split_words
 BUCKETS = 1 << 20
 #: Texts of the sample that must have a feature for it to count.
 MIN_TEXTS = 15
-#: Rated texts that a model is fitted on at most, chosen by a hash of their text.
+#: Rated texts that a model is fitted on at most, chosen by a hash of their id.
 SAMPLE_ROWS = 6000
 
 
@@ -98,8 +98,8 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 def train(docs: DataFrame, ratings: DataFrame) -> GradeModel:
     """Fits a model to ``ratings(doc_id, grade)`` of documents, with grades from 0; null grades and texts are left out."""
-    rated = docs.select("doc_id", "text").join(ratings.where("grade is not null"), "doc_id").where("text is not null")
-    sample = rated.select("text", "grade", F.xxhash64("text").alias("order")).where(F.col("order") <= _last_of_sample(rated)).limit(SAMPLE_ROWS)
+    chosen = ratings.where("grade is not null").orderBy(F.xxhash64("doc_id"), "grade").limit(SAMPLE_ROWS)
+    sample = docs.where("text is not null").join(F.broadcast(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -119,12 +119,6 @@ def train(docs: DataFrame, ratings: DataFrame) -> GradeModel:
     return GradeModel.fit(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), buckets, shares, grades)
 
 
-def _last_of_sample(rated: DataFrame) -> int:
-    """The hash up to which about :data:`SAMPLE_ROWS` texts lie."""
-    last = rated.select(F.xxhash64("text").alias("order")).orderBy("order").limit(SAMPLE_ROWS).agg(F.max("order")).first()[0]
-    return 0 if last is None else last
-
-
 def graded(docs: DataFrame, model: GradeModel, min_chance: float = 0.6) -> DataFrame:
     """``docs`` with ``expected_grade``, ``top_chance`` and ``kept``.
 

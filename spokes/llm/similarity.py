@@ -18,7 +18,7 @@ Equal sets are one node throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil, exp, sqrt
 
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.arrow import blobs, group_starts, integers, pieces, recurring_rows, whole_groups
+from spokes.llm.arrow import group_starts, integers, pieces, recurring_rows, whole_groups
 from spokes.llm.components import connected_components
 from spokes.llm.words import FOLDED_WORDS, mix, split_words, window_hashes
 from spokes.operators.sizing import broadcast_if_small
@@ -59,7 +59,9 @@ class Similarity:
         """Rows of (smallest size, largest size, bins, spare bins), up to 2**31 shingles.
 
         ``spare`` more bins than the sets can differ in are used, so that sets
-        with no more than that many empty bins also share one that isn't empty.
+        with no more than that many thin bins, of one shingle or none, also
+        share one that isn't thin. Thin bins say little: many unlike texts
+        with one common passage would meet there.
         """
         low, rows = 1, []
         while low < 1 << 31:
@@ -67,8 +69,8 @@ class Similarity:
             if not rows:  # sets so small that linked ones are equal
                 high = max(1, (100 + self.percent - 1) // (2 * max(1, 100 - self.percent)))
             bins = 2 * high * (100 - self.percent) // (100 + self.percent) + 1
-            empty = bins * exp(-low / bins)
-            spare = ceil(empty + 3 * sqrt(empty)) if bins > 1 else 0
+            thin = bins * exp(-low / bins) * (1 + low / bins)
+            spare = ceil(thin + 3 * sqrt(thin)) if high > 20 else 0
             rows.append((low, high, bins + spare, spare))
             low = high + 1
         return np.array(rows)
@@ -147,11 +149,14 @@ def _band_tiles(sets: Shingles, chosen: np.ndarray, band: np.ndarray, bands: np.
     starts = np.flatnonzero(new)
     owner = np.searchsorted(first, starts, "right") - 1
     content, number = np.add.reduceat(mix(hashes), starts), at[starts]
-    filled = np.bincount(owner, minlength=len(chosen))
-    for i in np.flatnonzero(bins - filled > spare):
-        empty = np.setdiff1d(np.arange(bins[i]), number[owner == i]).astype(np.uint64)
+    several = np.diff(np.append(starts, len(at))) > 1
+    thin = bins - np.bincount(owner[several], minlength=len(chosen)) > spare  # such sets use all their bins
+    for i in np.flatnonzero(thin):
+        empty = np.setdiff1d(np.arange(bins[i]), number[slice(*np.searchsorted(owner[:len(starts)], [i, i + 1]))]).astype(np.uint64)
         owner = np.append(owner, np.full(len(empty), i))
         number, content = np.append(number, empty), np.append(content, np.zeros(len(empty), np.uint64))
+    kept = np.append(several, np.ones(len(owner) - len(several), bool)) | thin[owner]
+    owner, number, content = owner[kept], number[kept], content[kept]
     tiles = mix(content + number * _BINS + band[chosen[owner]].astype(np.uint64) * _BANDS)
     return chosen[owner], tiles
 
@@ -167,13 +172,20 @@ def ngram_groups(docs: DataFrame, measure: Similarity = Similarity(), text: str
     texts = docs.select(text_key(text).alias("text_key"), F.col(text).alias("text"))
     keys = write_table(_set_keys(texts, measure), f"{work}/keys")
     tiles = write_table(_shared_tiles(texts, measure), f"{work}/tiles")
-    compared = keys.join(tiles.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
-    sets = write_table(_compared_sets(texts, checkpointed(compared), measure), f"{work}/sets")
+    source = keys.join(tiles.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
+    source = write_table(source, f"{work}/source")
+    maps = write_table(_sets(texts, source, measure, bitmap), f"{work}/bitmaps")
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = write_table(pairs, f"{work}/{name}-pairs")
+        members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        return write_table(_links(pairs, _sets(texts, checkpointed(source.join(members, "set_key")), measure, np.ndarray.tobytes), measure), f"{work}/{name}")
+
     tiles = write_table(_telling_tiles(tiles), f"{work}/telling")
 
-    closest = write_table(_links(_candidates(tiles, sets, None, measure), sets, measure), f"{work}/closest")
+    closest = links(_candidates(tiles, maps, None, measure), "closest")
     roots = connected_components(closest)
-    others = write_table(_links(_candidates(tiles, sets, roots, measure), sets, measure), f"{work}/others")
+    others = links(_candidates(tiles, maps, roots, measure), "others")
     roots = connected_components(closest.union(others)).select(F.col("node").alias("set_key"), F.col("root").alias("group_key"))
     return keys.join(broadcast_if_small(roots), "set_key", "left").select(
         "text_key", "n_shingles", F.coalesce("group_key", "set_key").alias("group_key"))
@@ -216,23 +228,21 @@ def _pairs(a: np.ndarray, b: np.ndarray, *names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], list(names))
 
 
-def _compared_sets(texts: DataFrame, compared: DataFrame, measure: Similarity) -> DataFrame:
-    """``(set_key, size, bitmap, hashes)`` of the sets of ``compared(set_key, text_key)``."""
+def _sets(texts: DataFrame, source: DataFrame, measure: Similarity, pack: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """``(set_key, size, packed)`` of the sets of ``source(set_key, text_key)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = shingles(batch["text"], measure.width)
-            maps = [bitmap(sets.hashes[a:b]) for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["set_key"], pa.array(sets.sizes), pa.array(maps, pa.binary()), blobs(sets.hashes, sets.bounds)],
-                ["set_key", "size", "bitmap", "hashes"])
+            packed = [pack(sets.hashes[a:b]) for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["set_key"], pa.array(sets.sizes), pa.array(packed, pa.binary())], ["set_key", "size", "packed"])
 
-    return (texts.join(broadcast_if_small(compared), "text_key").select("set_key", "text")
-            .mapInArrow(run, "set_key long, size long, bitmap binary, hashes binary").dropDuplicates(["set_key"]))
+    return (texts.join(broadcast_if_small(source), "text_key").select("set_key", "text")
+            .mapInArrow(run, "set_key long, size long, packed binary").dropDuplicates(["set_key"]))
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """A bit for each shingle, in a power of two of at least four bits a shingle."""
-    bits = min(1 << 16, max(256, 1 << (4 * len(hashes) - 1).bit_length()))
+    """A bit for each shingle, in a power of two of at least two bits a shingle."""
+    bits = min(1 << 16, max(256, 1 << (2 * len(hashes) - 1).bit_length()))
     flags = np.zeros(bits, bool)
     flags[(hashes & np.uint64(bits - 1)).astype(np.int64)] = True
     return np.packbits(flags).tobytes()
@@ -245,19 +255,19 @@ def _telling_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.join(chosen.select("tile", F.ceil(F.col("n") / TILE_BLOCK).alias("blocks")), "tile")
 
 
-def _candidates(tiles: DataFrame, sets: DataFrame, roots: DataFrame | None, measure: Similarity) -> DataFrame:
+def _candidates(tiles: DataFrame, maps: DataFrame, roots: DataFrame | None, measure: Similarity) -> DataFrame:
     """Pairs ``(a, b)`` of sets of a tile whose bitmaps allow a link.
 
     Without ``roots``, each set and its closest partner; with them, every
     pair that isn't connected yet.
     """
-    rows = tiles.join(sets.select("set_key", "size", "bitmap"), "set_key")
+    rows = tiles.join(maps, "set_key")
     if roots is None:
         rows = rows.withColumn("root", F.col("set_key"))
     else:
         tiles = tiles.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
         apart = tiles.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("tile")
-        rows = tiles.join(apart, "tile").join(sets.select("set_key", "size", "bitmap"), "set_key")
+        rows = tiles.join(apart, "tile").join(maps, "set_key")
     closest = roots is None
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks")
     rows = (rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -268,12 +278,12 @@ def _candidates(tiles: DataFrame, sets: DataFrame, roots: DataFrame | None, meas
             starts = group_starts(table, ["tile", "low", "high"])
             ends = np.append(starts[1:], table.num_rows)
             key, size, root, block = (integers(table[c]) for c in ("set_key", "size", "root", "block"))
-            maps = table["bitmap"].to_pylist()
+            maps = table["packed"].to_pylist()
             found = [_tile_pairs(key[a:b], size[a:b], root[a:b], block[a:b], maps[a:b], measure, closest)
                      for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             yield _pairs(*(np.concatenate(x) for x in zip(*found, strict=True)), "a", "b")
 
-    return (rows.select("tile", "low", "high", "set_key", "size", "root", "block", "bitmap")
+    return (rows.select("tile", "low", "high", "set_key", "size", "root", "block", "packed")
             .repartition("tile", "low", "high").sortWithinPartitions("tile", "low", "high")
             .mapInArrow(run, "a long, b long").distinct())
 
@@ -305,8 +315,8 @@ def _links(pairs: DataFrame, sets: DataFrame, measure: Similarity) -> DataFrame:
             linked = measure.reached(overlap, integers(batch["sizes"]))
             yield _pairs(integers(batch["a"])[linked], integers(batch["b"])[linked], "a", "b")
 
-    left = sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("x"), F.col("size").alias("m"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("y"), F.col("size").alias("n"))
+    left = sets.select(F.col("set_key").alias("a"), F.col("packed").alias("x"), F.col("size").alias("m"))
+    right = sets.select(F.col("set_key").alias("b"), F.col("packed").alias("y"), F.col("size").alias("n"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("sizes"))
             .mapInArrow(run, "a long, b long"))
 
