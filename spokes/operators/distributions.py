@@ -12,12 +12,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.operators.sizing import broadcast_if_small
-from spokes.session import checkpointed
+from spokes.session import checkpointed, work_dir
+from spokes.sources.tables import write_table
 
 MINUTES = "trip_duration_minutes"
 
@@ -203,31 +204,60 @@ def trip_overview(trips: DataFrame) -> DataFrame:
              "first_trip", "last_trip")
 
 
+def exact_quartiles(values: DataFrame) -> DataFrame:
+    """``(column, q25, q50, q75)`` of ``values(column, value)``, interpolated between neighbours as pandas does.
+
+    Different values are counted, then sorted across tasks. Each task ranks its
+    own part from the sizes of the parts before it, so no column has to fit
+    into one task.
+    """
+    counted = values.where("value is not null").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranged = write_table(counted.orderBy("column", "value").withColumn("part", F.spark_partition_id()),
+                         work_dir(values.sparkSession, "exact_quartiles"))
+    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("column", "part").agg(F.sum("n").alias("size")).select(
+        "column", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+        F.sum("size").over(Window.partitionBy("column")).alias("total"))
+    within = Window.partitionBy("column", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each column and task: always small enough to broadcast
+    ranked = ranged.join(F.broadcast(parts), ["column", "part"]).withColumn(
+        "rank", F.col("before") + F.coalesce(F.sum("n").over(within), F.lit(0)))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("rank") <= rank) & (rank < F.col("rank") + F.col("n")), F.col("value")))
+
+    picks = []
+    for share, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+        place = (F.col("total") - 1) * share
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        picks.append((low + (high - low) * F.max(place - F.floor(place))).alias(name))
+    return ranked.groupBy("column").agg(*picks)
+
+
 def describe_trips(trips: DataFrame) -> DataFrame:
     """A profile of every column, one row per column and statistic: ``column, statistic, value``.
 
-    Numbers and times get count, mean (numbers only), standard deviation,
-    min, 25%, 50%, 75% (approximate for huge inputs) and max. Text and flags
-    get count, distinct, top (most frequent value, ties by smallest) and its
-    frequency. Values are text so every statistic fits one column.
+    Numbers and times get count, mean, standard deviation (numbers only),
+    min, exact 25%, 50% and 75%, and max. Text and flags get count,
+    distinct, top (most frequent value, ties by smallest) and its frequency.
+    Values are text so every statistic fits one column.
     """
     numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
     times = (T.TimestampType, T.TimestampNTZType, T.DateType)
-    stats = []
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    stats, measures = [], []
     text_cols = []
     for field in trips.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, numeric):
-            q = F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000)
-            stats += [(field.name, "count", F.count(c)), (field.name, "mean", F.avg(c)),
-                      (field.name, "std", F.stddev_samp(c)), (field.name, "min", F.min(c)),
-                      (field.name, "25%", q[0]), (field.name, "50%", q[1]), (field.name, "75%", q[2]),
-                      (field.name, "max", F.max(c))]
+            stats += [(field.name, "count", F.count(c)), (field.name, "mean", F.avg(c)), (field.name, "std", F.stddev_samp(c)),
+                      (field.name, "min", F.min(c)), (field.name, "max", F.max(c))]
+            measures.append((field, c.cast("double")))
         elif isinstance(field.dataType, times):
-            q = F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000)
-            stats += [(field.name, "count", F.count(c)), (field.name, "min", F.min(c)),
-                      (field.name, "25%", q[0]), (field.name, "50%", q[1]), (field.name, "75%", q[2]),
-                      (field.name, "max", F.max(c))]
+            micros = F.timestamp_diff("MICROSECOND", epoch, c.cast("timestamp_ntz"))
+            mean = F.timestamp_add("MICROSECOND", F.avg(micros).cast("long"), epoch)
+            stats += [(field.name, "count", F.count(c)), (field.name, "mean", mean), (field.name, "min", F.min(c)), (field.name, "max", F.max(c))]
+            measures.append((field, micros.cast("double")))
         else:
             text_cols.append(field.name)
     spark = trips.sparkSession
@@ -237,6 +267,17 @@ def describe_trips(trips: DataFrame) -> DataFrame:
         entries = [F.struct(F.lit(col).alias("column"), F.lit(stat).alias("statistic"), F.col(f"s{i}").alias("value"))
                    for i, (col, stat, _) in enumerate(stats)]
         parts.append(row.select(F.inline(F.array(*entries))))
+    if measures:
+        cells = trips.select(F.inline(F.array(*[
+            F.struct(F.lit(field.name).alias("column"), value.alias("value")) for field, value in measures])))
+        timed = [field.name for field, _ in measures if isinstance(field.dataType, times)]
+
+        def shown(q: str) -> Column:
+            time = F.timestamp_add("MICROSECOND", F.col(q).cast("long"), epoch).cast("string")
+            return F.when(F.col("column").isin(*timed), time).otherwise(F.col(q).cast("string")) if timed else F.col(q).cast("string")
+
+        parts.append(exact_quartiles(cells).select("column", F.inline(F.array(*[
+            F.struct(F.lit(name).alias("statistic"), shown(q).alias("value")) for name, q in (("25%", "q25"), ("50%", "q50"), ("75%", "q75"))]))))
     if text_cols:
         cells = trips.select(F.inline(F.array(*[
             F.struct(F.lit(name).alias("column"), F.col(name).cast("string").alias("value")) for name in text_cols])))

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import year_month
+from spokes.operators.sizing import broadcast_if_small
 from spokes.schemas import RAW_TRIP_FIELDS
+from spokes.session import checkpointed
 
 # A monthly file name starts with the year and month it covers: YYYYMM.
 FILE_MONTH = r"^(\d{4})(\d{2})"
@@ -54,11 +56,12 @@ def repeated_ride_ids(raw: DataFrame) -> DataFrame:
     files the id was delivered in.
     """
     fields = RAW_TRIP_FIELDS.fieldNames()
-    per_content = raw.groupBy(*fields, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    # counts per id alone are small rows; only rows of repeated ids are shuffled whole
+    repeated = checkpointed(raw.groupBy("ride_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("ride_id"))
+    per_content = raw.join(broadcast_if_small(repeated), "ride_id", "left_semi").groupBy(*fields, "source_file").agg(F.count(F.lit(1)).alias("n"))
     trip = F.struct(*[c for c in fields if c != "ride_id"])
     return (per_content.groupBy("ride_id")
             .agg(F.sum("n").alias("rides"),
                  F.count_distinct(trip).alias("distinct_trips"),
                  F.count_distinct("source_file").alias("files"))
-            .where(F.col("rides") > 1)
             .orderBy(F.col("rides").desc(), "ride_id"))

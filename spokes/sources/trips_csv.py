@@ -17,18 +17,27 @@ TRIP_CSV_OPTIONS = {
 }
 
 
+#: How trip files are read, in one go or as a stream: by their header, failing on any value that doesn't parse.
+TRIP_READ_OPTIONS = {
+    **TRIP_CSV_OPTIONS,
+    "emptyValue": QUOTED_EMPTY_MARKER,
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def require_not_null(df: DataFrame, columns: list[str], what: str) -> DataFrame:
-    """Fails the job when any of ``columns`` is null in a row; otherwise passes rows through."""
-    checked = []
-    for name in df.columns:
-        if name in columns:
-            checked.append(
-                F.when(F.col(name).isNull(),
-                       F.raise_error(F.lit(f"{what}: required field {name} is null")))
-                .otherwise(F.col(name)).alias(name))
-        else:
-            checked.append(F.col(name))
-    return df.select(*checked)
+    """Fails the job when any of ``columns`` is null in a row; otherwise passes rows through.
+
+    The check is a filter, so it runs whichever columns are read later.
+    """
+    passes = F.lit(True)
+    for name in columns:
+        fault = F.raise_error(F.lit(f"{what}: required field {name} is null")).cast("boolean")
+        passes = F.when(F.col(name).isNull(), fault).otherwise(passes)
+    return df.where(passes)
 
 
 def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -38,20 +47,16 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
     header naming the 13 declared fields. An unparsable value or a null
     ``ride_id`` fails the whole load instead of being skipped. Each row gets
     ``source_file``, the name of the file it came from. An empty field is
-    null; a quoted empty field (``""``) is an empty string.
+    null; a quoted empty field (``""``) is an empty string. Values of columns that a
+    query doesn't read aren't parsed; load the files into a table to check all.
 
     ``multi_line`` allows quoted fields with line breaks; it reads each file
     in one task, so keep it on unless files are known to be free of them and
     are large enough to be worth splitting.
     """
     raw = (spark.read.schema(RAW_TRIP_FIELDS)
-           .options(**TRIP_CSV_OPTIONS)
-           .option("emptyValue", QUOTED_EMPTY_MARKER)
-           .option("mode", "FAILFAST")
-           .option("enforceSchema", "false")
+           .options(**TRIP_READ_OPTIONS)
            .option("multiLine", "true" if multi_line else "false")
-           .option("ignoreLeadingWhiteSpace", "false")
-           .option("ignoreTrailingWhiteSpace", "false")
            .csv(path))
     rows = restore_empty_strings(raw).select("*", F.col("_metadata.file_name").alias("source_file"))
     return require_not_null(rows, ["ride_id"], "trip file")

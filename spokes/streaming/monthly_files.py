@@ -16,19 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokes.operators.clean import clean_trips
 from spokes.schemas import RAW_TRIP_FIELDS
-from spokes.sources.exports import QUOTED_EMPTY_MARKER, restore_empty_strings
-from spokes.sources.trips_csv import TRIP_CSV_OPTIONS, require_not_null
+from spokes.sources.exports import restore_empty_strings
+from spokes.sources.trips_csv import TRIP_READ_OPTIONS, require_not_null
 
 
 def trip_file_stream(spark: SparkSession, input_dir: str, files_per_batch: int = 1) -> DataFrame:
     """A stream of raw trips from new CSV files in ``input_dir``, with ``source_file``."""
     raw = (spark.readStream.schema(RAW_TRIP_FIELDS)
-           .options(**TRIP_CSV_OPTIONS)
-           .option("emptyValue", QUOTED_EMPTY_MARKER)
-           .option("mode", "FAILFAST")
+           .options(**TRIP_READ_OPTIONS)
            .option("multiLine", "true")
-           .option("ignoreLeadingWhiteSpace", "false")
-           .option("ignoreTrailingWhiteSpace", "false")
            .option("maxFilesPerTrigger", files_per_batch)
            .csv(input_dir))
     rows = restore_empty_strings(raw).select("*", F.col("_metadata.file_name").alias("source_file"))

@@ -131,16 +131,19 @@ def test_no_window_over_trip_rows_in_one_partition(spark, sf_dir, enriched):
     assert "RowNumber" not in plan and "row_number" not in plan
 
 
-def test_broadcast_only_below_the_row_limit(spark, sf_dir):
-    from spokes.operators.sizing import broadcast_if_small
+def test_broadcast_only_below_the_byte_limit(spark, sf_dir):
+    from spokes.operators.sizing import broadcast_if_small, table_bytes
     stations = trip_tables.stations(spark, sf_dir).select("station_name")
     trips = trip_tables.cleaned_trips(spark, sf_dir).select("start_station_name")
-    big = trips.join(broadcast_if_small(stations, max_rows=1),
+    big = trips.join(broadcast_if_small(stations, max_bytes=1),
                      trips.start_station_name == stations.station_name, "left")
     small = trips.join(broadcast_if_small(stations),
                        trips.start_station_name == stations.station_name, "left")
     assert big.count() == small.count()
     assert "BroadcastHashJoin" in plan_text(small)
+    long = spark.createDataFrame([("x" * 100_000,)], "name string")
+    assert table_bytes(long) > 100_000
+    assert "broadcast" not in broadcast_if_small(long, 50_000)._jdf.queryExecution().logical().toString().lower()
 
 
 def test_empty_sample_gives_empty_index_and_null_overview(spark, enriched):

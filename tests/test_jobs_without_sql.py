@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 
 from spokes.operators import distributions
@@ -29,7 +30,8 @@ def test_describe_matches_pandas(spark, small_dir):
         assert float(stats[(col, "std")]) == pytest.approx(values.std(ddof=1))
         assert float(stats[(col, "min")]) == pytest.approx(values.min())
         assert float(stats[(col, "max")]) == pytest.approx(values.max())
-        assert values.min() <= float(stats[(col, "50%")]) <= values.max()
+        for share in (25, 50, 75):
+            assert float(stats[(col, f"{share}%")]) == pytest.approx(values.quantile(share / 100))
     for col in ("ride_id", "rideable_type", "start_station_name", "member_type"):
         values = pdf[col].dropna()
         counts = values.value_counts()
@@ -38,7 +40,13 @@ def test_describe_matches_pandas(spark, small_dir):
         assert int(stats[(col, "distinct")]) == values.nunique()
         assert stats[(col, "top")] == min(v for v, c in counts.items() if c == best)
         assert int(stats[(col, "freq")]) == best
-    assert stats[("started_at", "min")].startswith(str(pdf["started_at"].min().date()))
+    for name, value in (("min", pdf.started_at.min()), ("mean", pdf.started_at.mean()), ("25%", pdf.started_at.quantile(0.25))):
+        assert abs(pd.Timestamp(stats[("started_at", name)]) - value) < pd.Timedelta("1ms")
+
+
+def test_quartiles_are_exact_for_many_values(spark):
+    stats = {r.statistic: r.value for r in distributions.describe_trips(spark.range(1, 200_001)).collect()}
+    assert [float(stats[q]) for q in ("25%", "50%", "75%")] == [50_000.75, 100_000.5, 150_000.25]
 
 
 def test_chart_refresh_writes_every_chart_as_the_jobs_compute_it(spark, small_dir):

@@ -24,7 +24,7 @@ def test_enrichment_without_broadcast_on_a_hot_station(spark, monkeypatch):
         "start_station_name", F.lit("Hot Dock"))
     skewed = rides.unionByName(hot)
     overrides = read_table(spark, tables, "station_overrides")
-    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:

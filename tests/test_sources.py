@@ -64,6 +64,18 @@ def test_trip_load_fails_on_missing_ride_id(spark):
         read_trips_csv(spark, folder).collect()
 
 
+def test_required_fields_are_checked_whatever_is_read(spark):
+    trips = _write(_scratch(), "202101-tripdata.csv", HEADER + "\n,classic_bike" + "," * 11 + "\n")
+    with pytest.raises(Exception, match="ride_id"):
+        read_trips_csv(spark, trips).count()
+    vaults = _write(_scratch(), "vaults.json", '[{"name": "no id"}]')
+    with pytest.raises(Exception, match="id is null"):
+        read_vaults(spark, vaults).count()
+    items = _write(_scratch(), "items.json", '[{"id": "a", "title": "t", "updated_at": "2024-01-01T00:00:00Z", "vault": {"id": "v"}}]')
+    with pytest.raises(Exception, match="last_edited_by"):
+        read_items(spark, items).count()
+
+
 def test_trip_load_fails_on_unparsable_value(spark):
     folder = _scratch()
     _write(folder, "202401-tripdata.csv", HEADER + "\nA1,classic_bike,2024-01-01 10:00:00,,,,,,north,,,,member\n")
