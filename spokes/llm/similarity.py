@@ -186,7 +186,9 @@ def ngram_groups(docs: DataFrame, measure: Similarity = Similarity(), text: str
     closest = links(_candidates(tiles, maps, None, measure), "closest")
     roots = connected_components(closest)
     others = links(_candidates(tiles, maps, roots, measure), "others")
-    roots = connected_components(closest.union(others)).select(F.col("node").alias("set_key"), F.col("root").alias("group_key"))
+    # the groups found so far are stars already, which leaves less to rewire than their links
+    found = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = connected_components(found.union(others)).select(F.col("node").alias("set_key"), F.col("root").alias("group_key"))
     return keys.join(broadcast_if_small(roots), "set_key", "left").select(
         "text_key", "n_shingles", F.coalesce("group_key", "set_key").alias("group_key"))
 
