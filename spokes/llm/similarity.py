@@ -261,15 +261,16 @@ def _candidates(tiles: DataFrame, maps: DataFrame, roots: DataFrame | None, meas
     """Pairs ``(a, b)`` of sets of a tile whose bitmaps allow a link.
 
     Without ``roots``, each set and its closest partner; with them, every
-    pair that isn't connected yet.
+    pair that isn't connected yet, from the first tile that both are in.
     """
-    rows = tiles.join(maps, "set_key")
     if roots is None:
-        rows = rows.withColumn("root", F.col("set_key"))
+        rows = tiles.join(maps, "set_key").withColumns({"root": F.col("set_key"), "earlier": F.array().cast("array<long>")})
     else:
         tiles = tiles.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
         apart = tiles.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("tile")
-        rows = tiles.join(apart, "tile").join(maps, "set_key")
+        tiles = tiles.join(apart, "tile")
+        lists = tiles.groupBy("set_key").agg(F.collect_list("tile").alias("earlier"))
+        rows = tiles.join(lists, "set_key").join(maps, "set_key").withColumn("earlier", F.filter("earlier", lambda t: t < F.col("tile")))
     closest = roots is None
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks")
     rows = (rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -280,17 +281,17 @@ def _candidates(tiles: DataFrame, maps: DataFrame, roots: DataFrame | None, meas
             starts = group_starts(table, ["tile", "low", "high"])
             ends = np.append(starts[1:], table.num_rows)
             key, size, root, block = (integers(table[c]) for c in ("set_key", "size", "root", "block"))
-            maps = table["packed"].to_pylist()
-            found = [_tile_pairs(key[a:b], size[a:b], root[a:b], block[a:b], maps[a:b], measure, closest)
+            maps, earlier = table["packed"].to_pylist(), table["earlier"]
+            found = [_tile_pairs(key[a:b], size[a:b], root[a:b], block[a:b], maps[a:b], earlier.slice(a, b - a), measure, closest)
                      for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             yield _pairs(*(np.concatenate(x) for x in zip(*found, strict=True)), "a", "b")
 
-    return (rows.select("tile", "low", "high", "set_key", "size", "root", "block", "packed")
+    return (rows.select("tile", "low", "high", "set_key", "size", "root", "block", "packed", "earlier")
             .repartition("tile", "low", "high").sortWithinPartitions("tile", "low", "high")
             .mapInArrow(run, "a long, b long").distinct())
 
 
-def _tile_pairs(key, size, root, block, maps, measure: Similarity, closest: bool) -> tuple[np.ndarray, np.ndarray]:
+def _tile_pairs(key, size, root, block, maps, earlier, measure: Similarity, closest: bool) -> tuple[np.ndarray, np.ndarray]:
     shortest = min(map(len, maps))
     bits = np.stack([np.unpackbits(np.bitwise_or.reduce(np.frombuffer(m, np.uint8).reshape(-1, shortest), 0)) for m in maps]).astype(np.float32)
     common, full = bits @ bits.T, bits.sum(1)
@@ -304,10 +305,30 @@ def _tile_pairs(key, size, root, block, maps, measure: Similarity, closest: bool
         a = np.flatnonzero(fits.any(1))
         b = nearest[a]
     else:
-        a, b = np.nonzero(np.triu(fits))
+        fits = np.triu(fits)
+        if fits.any():
+            fits &= ~_met_before(earlier)
+        a, b = np.nonzero(fits)
     return np.minimum(key[a], key[b]), np.maximum(key[a], key[b])
 
 
+def _met_before(earlier: pa.ChunkedArray) -> np.ndarray:
+    """Which pairs of sets have one of their lists' tiles in common."""
+    sizes = np.fromiter((n for part in earlier.chunks for n in part.value_lengths().to_pylist()), np.int64, len(earlier))
+    tiles = np.concatenate([np.zeros(0, np.int64), *(part.flatten().to_numpy(zero_copy_only=False) for part in earlier.chunks)])
+    _, number, count = np.unique(tiles, return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(sizes)), sizes), count > 1
+    column = (np.cumsum(shared) - 1)[number]
+    owner, column = owner[shared[number]], column[shared[number]]
+    met = np.zeros((len(sizes), len(sizes)), bool)
+    for at in range(0, int(shared.sum()), 4096):
+        some = (column >= at) & (column < at + 4096)
+        held = np.zeros((len(sizes), 4096), np.float32)
+        held[owner[some], column[some] - at] = 1
+        met |= held @ held.T > 0
+    return met
+
+
 def _links(pairs: DataFrame, sets: DataFrame, measure: Similarity) -> DataFrame:
     """The pairs whose exact similarity reaches the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
