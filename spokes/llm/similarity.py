@@ -261,37 +261,47 @@ def _candidates(tiles: DataFrame, maps: DataFrame, roots: DataFrame | None, meas
     """Pairs ``(a, b)`` of sets of a tile whose bitmaps allow a link.
 
     Without ``roots``, each set and its closest partner; with them, every
-    pair that isn't connected yet, from the first tile that both are in.
+    pair that isn't connected yet, from the first tile that both are in. The
+    tiles are then gone through twice, so that only sets with a possible
+    partner carry the list of their tiles.
     """
     if roots is None:
-        rows = tiles.join(maps, "set_key").withColumns({"root": F.col("set_key"), "earlier": F.array().cast("array<long>")})
-    else:
-        tiles = tiles.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-        apart = tiles.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("tile")
-        tiles = tiles.join(apart, "tile")
-        lists = tiles.groupBy("set_key").agg(F.collect_list("tile").alias("earlier"))
-        rows = tiles.join(lists, "set_key").join(maps, "set_key").withColumn("earlier", F.filter("earlier", lambda t: t < F.col("tile")))
-    closest = roots is None
+        return _compared(tiles.withColumn("root", F.col("set_key")), maps, measure, _closest, "a long, b long").distinct()
+    tiles = tiles.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    apart = tiles.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("tile")
+    tiles = tiles.join(apart, "tile")
+    partnered = checkpointed(_compared(tiles, maps, measure, _partnered, "tile long, set_key long").distinct())
+    lists = partnered.groupBy("set_key").agg(F.collect_list("tile").alias("earlier"))
+    tiles = tiles.join(partnered, ["tile", "set_key"]).join(lists, "set_key")
+    tiles = tiles.withColumn("earlier", F.filter("earlier", lambda t: t < F.col("tile")))
+    return _compared(tiles, maps, measure, _first_met, "a long, b long")
+
+
+def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Callable[..., tuple[np.ndarray, np.ndarray]], schema: str) -> DataFrame:
+    """What ``pick`` takes from each tile, given its rows and a matrix of the overlaps that allow a link (else -1)."""
+    columns = [c for c in tiles.columns if c != "blocks"]
+    names = [field.split()[0] for field in schema.split(", ")]
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks")
-    rows = (rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = (tiles.join(maps, "set_key").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["tile", "low", "high"]):
             starts = group_starts(table, ["tile", "low", "high"])
             ends = np.append(starts[1:], table.num_rows)
-            key, size, root, block = (integers(table[c]) for c in ("set_key", "size", "root", "block"))
-            maps, earlier = table["packed"].to_pylist(), table["earlier"]
-            found = [_tile_pairs(key[a:b], size[a:b], root[a:b], block[a:b], maps[a:b], earlier.slice(a, b - a), measure, closest)
+            size, root, block = (integers(table[c]) for c in ("size", "root", "block"))
+            maps = table["packed"].to_pylist()
+            found = [pick(table.slice(a, b - a), _overlaps(size[a:b], root[a:b], block[a:b], maps[a:b], measure))
                      for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-            yield _pairs(*(np.concatenate(x) for x in zip(*found, strict=True)), "a", "b")
+            yield _pairs(*(np.concatenate(x) for x in zip(*found, strict=True)), *names)
 
-    return (rows.select("tile", "low", "high", "set_key", "size", "root", "block", "packed", "earlier")
-            .repartition("tile", "low", "high").sortWithinPartitions("tile", "low", "high")
-            .mapInArrow(run, "a long, b long").distinct())
+    return (rows.select("low", "high", *columns, "size", "block", "packed")
+            .repartition("tile", "low", "high").sortWithinPartitions("tile", "low", "high").mapInArrow(run, schema))
 
 
-def _tile_pairs(key, size, root, block, maps, earlier, measure: Similarity, closest: bool) -> tuple[np.ndarray, np.ndarray]:
+def _overlaps(size, root, block, maps, measure: Similarity) -> np.ndarray:
+    """The most that each two sets of a tile can share, by the larger size; -1 where that is too little or they are connected."""
     shortest = min(map(len, maps))
     bits = np.stack([np.unpackbits(np.bitwise_or.reduce(np.frombuffer(m, np.uint8).reshape(-1, shortest), 0)) for m in maps]).astype(np.float32)
     common, full = bits @ bits.T, bits.sum(1)
@@ -300,16 +310,28 @@ def _tile_pairs(key, size, root, block, maps, earlier, measure: Similarity, clos
     fits = measure.reached(most, size[:, None] + size[None, :]) & (root[:, None] != root[None, :])
     if block.min() != block.max():
         fits &= block[:, None] != block[None, :]
-    if closest:
-        nearest = np.where(fits, most / np.maximum(size[:, None], size[None, :]), -1).argmax(1)
-        a = np.flatnonzero(fits.any(1))
-        b = nearest[a]
-    else:
-        fits = np.triu(fits)
-        if fits.any():
-            fits &= ~_met_before(earlier)
-        a, b = np.nonzero(fits)
-    return np.minimum(key[a], key[b]), np.maximum(key[a], key[b])
+    return np.where(fits, most / np.maximum(size[:, None], size[None, :]), -1)
+
+
+def _closest(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    a = np.flatnonzero((overlaps >= 0).any(1))
+    return _ordered(integers(rows["set_key"]), a, overlaps[a].argmax(1))
+
+
+def _partnered(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    some = (overlaps >= 0).any(1)
+    return integers(rows["tile"])[some], integers(rows["set_key"])[some]
+
+
+def _first_met(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    fits = np.triu(overlaps >= 0)
+    if fits.any():
+        fits &= ~_met_before(rows["earlier"])
+    return _ordered(integers(rows["set_key"]), *np.nonzero(fits))
+
+
+def _ordered(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.minimum(keys[a], keys[b]), np.maximum(keys[a], keys[b])
 
 
 def _met_before(earlier: pa.ChunkedArray) -> np.ndarray:
