@@ -159,3 +159,19 @@ def delivery_log(outbox: DataFrame, responses: DataFrame) -> DataFrame:
                     F.when(ok, F.lit("INFO")).otherwise(F.lit("ERROR")).alias("level"),
                     F.when(ok, F.lit(None).cast("string")).otherwise(F.col("body")).alias("error_text"))
             .orderBy("sent_at", "delivery_id"))
+
+
+def undelivered_messages(outbox: DataFrame, responses: DataFrame) -> DataFrame:
+    """The outbox's messages without a successful attempt (status 200), oldest first, with their last failure.
+
+    A success at any time leaves a message out, even if later attempts
+    failed. Messages that were never attempted have no last status or error.
+    """
+    last = F.max_by(F.struct("status_code", "body"), F.struct("sent_at", "delivery_id"))
+    tried = responses.groupBy("item_id").agg(
+        F.count("*").alias("attempts"), last.alias("last"),
+        F.max(F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("delivered"))
+    return (outbox.join(tried, "item_id", "left").where(~F.coalesce("delivered", F.lit(False)))
+            .select("item_id", F.col("itemAge").alias("item_age"), F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"),
+                    F.col("last.status_code").alias("last_status"), F.col("last.body").alias("last_error"), "message")
+            .orderBy(F.col("item_age").desc(), F.col("item_id").asc()))

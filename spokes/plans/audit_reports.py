@@ -42,6 +42,7 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("itemAge", T.LongType()),
     T.StructField("message", T.StringType()),
 ])
+RESEND_SCHEMA = "item_id string, item_age long, attempts long, last_status int, last_error string, message string"
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -110,3 +111,12 @@ def expiry_notifications(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def delivery_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.delivery_log(outbox(spark, tables_dir), read_table(spark, tables_dir, "webhook_responses"))
+
+
+def resend_failed_notifications(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the messages of all managed vaults that no attempt has delivered yet, oldest first, and returns them."""
+    items, vaults = _tables(spark, tables_dir)
+    messages = audit.notification_outbox(items, vaults, read_table(spark, tables_dir, "vault_users"), AS_OF, MAX_AGE_DAYS)
+    path = out_dir or work_dir(spark, "resend_failed_notifications")
+    export_json(audit.undelivered_messages(messages, read_table(spark, tables_dir, "webhook_responses")), path)
+    return read_json_export(spark, path, RESEND_SCHEMA)

@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "mean_duration_by_member_all_trips": trip_reports.mean_duration_by_member_all_trips,
     "late_trip_counts": trip_reports.late_trip_counts,
     "repeated_ride_ids": trip_reports.repeated_ride_ids,
+    "station_flows": trip_reports.station_flows,
     "duration_histogram": trip_reports.duration_histogram,
     "duration_box_stats": trip_reports.duration_box_stats,
     "duration_box_stats_by_bike": trip_reports.duration_box_stats_by_bike,
@@ -60,4 +61,5 @@ JOBS: dict[str, Job] = {
     "expired_count": audit_reports.expired_count,
     "expiry_notifications": audit_reports.expiry_notifications,
     "delivery_log": audit_reports.delivery_log,
+    "resend_failed_notifications": audit_reports.resend_failed_notifications,
 }

@@ -469,3 +469,29 @@ LOAD_TRIP_FILES = "SELECT * FROM rides"
 
 CLEAN_TRIPS_WITH_SOURCE_FILE = "SELECT * FROM (" + CLEAN_TRIPS_BODY.replace(
     "member_casual AS member_type", "member_casual AS member_type, source_file") + ")"
+
+RESEND_FAILED_NOTIFICATIONS = f"""
+WITH {_OUTBOX.replace(_candidates(True), _candidates(False))},
+tried AS (
+  SELECT item_id, count(*) AS attempts, bool_or(status_code = 200) AS delivered,
+         arg_max({{'status': status_code, 'body': body}}, (sent_at, delivery_id)) AS last
+  FROM webhook_responses GROUP BY item_id)
+SELECT o.item_id, o."itemAge" AS item_age, coalesce(attempts, 0) AS attempts, last.status AS last_status,
+       last.body AS last_error, message
+FROM outbox o LEFT JOIN tried USING (item_id) WHERE NOT coalesce(delivered, false)
+"""
+
+STATION_FLOWS = f"""
+WITH flows AS (
+  SELECT start_station_name, end_station_name, count(*) AS rides,
+         count(*) FILTER (member_type = 'member') AS member_rides,
+         count(*) FILTER (member_type = 'casual') AS casual_rides,
+         CAST(sum(trip_duration_seconds) AS DOUBLE) / 60 / count(*) AS mean_minutes
+  FROM ({CLEAN_TRIPS})
+  WHERE trip_duration_seconds > 0 AND start_station_name IS NOT NULL AND end_station_name IS NOT NULL
+  GROUP BY ALL),
+starts AS (SELECT start_station_name, sum(rides) AS total FROM flows GROUP BY ALL)
+SELECT f.*, f.rides / s.total AS start_share, coalesce(b.rides, 0) AS return_rides
+FROM flows f JOIN starts s USING (start_station_name)
+LEFT JOIN flows b ON b.start_station_name = f.end_station_name AND b.end_station_name = f.start_station_name
+"""

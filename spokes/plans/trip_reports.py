@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.operators import charts, daily, distributions, monthly, quality, stations
+from spokes.operators import charts, daily, distributions, flows, monthly, quality, stations
 from spokes.operators.sample import sample_rows, trip_sample
 from spokes.plans.trip_tables import cleaned_trips, enriched_trips, raw_trips
 from spokes.plans.trip_tables import stations as station_table
@@ -181,3 +181,8 @@ def describe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.trip_overview(sampled_trips(spark, tables_dir))
+
+
+def station_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between each pair of stations, with the flow back."""
+    return flows.station_flows(cleaned_trips(spark, tables_dir))

@@ -54,6 +54,8 @@ CASES = {
     "expired_count": (audit_reports.expired_count, sql.EXPIRED_COUNT),
     "expiry_notifications": (audit_reports.expiry_notifications, sql.EXPIRY_NOTIFICATIONS),
     "delivery_log": (audit_reports.delivery_log, sql.DELIVERY_LOG),
+    "resend_failed_notifications": (audit_reports.resend_failed_notifications, sql.RESEND_FAILED_NOTIFICATIONS),
+    "station_flows": (trip_reports.station_flows, sql.STATION_FLOWS),
 }
 
 #: Sums of many doubles, added in a different order by each engine.
