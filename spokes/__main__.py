@@ -11,6 +11,7 @@ exist yet. Nested columns are written as JSON text when the format is CSV.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from spokes.plans.catalog import JOBS
@@ -27,6 +28,8 @@ def run(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master; spark-submit sets it otherwise")
     args = parser.parse_args(argv)
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("spokes").setLevel(logging.INFO)  # what jobs report, such as the number of expired items
     spark = build_session(f"spokes-{args.job}", master=args.master)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.format == "csv":

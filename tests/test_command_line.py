@@ -23,3 +23,9 @@ def test_runner_writes_nested_results_as_csv(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "daily")
     assert run(["daily_summary", tables, out, "--format", "csv"]) == 0
     assert spark.read.option("header", True).csv(out).count() == trip_reports.daily_summary(spark, tables).count()
+
+
+def test_runner_shows_how_many_items_expired(spark, caplog):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "expired")
+    assert run(["expiry_report", data_dir("sf0.001"), out]) == 0
+    assert f"{spark.read.parquet(out).count()} expired items written" in caplog.text
