@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.llm.addresses import Rule, address_key, host_of, judged_addresses, path_of
+from spokes.llm.alignment import aligned
 from spokes.llm.columns import words_of
 from spokes.llm.grading import graded, ratings_of, train
+from spokes.llm.packing import packed, token_pieces
 from spokes.llm.phrases import benchmark_matches
 from spokes.llm.pieces import encoded
 from spokes.llm.quality import judged
 from spokes.llm.repeats import cut_repeats
+from spokes.llm.resampling import Draw, resampled
 from spokes.llm.similarity import Similarity, similar_documents
 from spokes.llm.tokens import length_histogram, read_token_files, write_token_files
 from spokes.llm.warc import read_archives, write_archives
@@ -29,6 +32,10 @@ ADDRESS_RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rul
                  Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
 #: A file in the folder of public tokenizers, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+#: A byte-level tokenizer in the same folder, and the most tokens a training sequence takes.
+BYTE_TOKENIZER, SEQUENCE_TOKENS = "byte_bpe_50k.json", 1024
+#: A tenth of the documents is drawn to read like the benchmark.
+BENCHMARK_DRAW = Draw(percent=10, min_words=20, buckets=10_000, seed=2024)
 #: A SentencePiece model in the same folder.
 PIECES = "piece_bpe_32k.model"
 #: Insults that get a page's address on the block list.
@@ -99,3 +106,21 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and its text decoded from them."""
     return encoded(read_table(spark, tables_dir, "documents"), _tokenizer(PIECES, tokenizers))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words spread like those of the benchmark."""
+    return resampled(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), BENCHMARK_DRAW)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are."""
+    found = aligned(read_table(spark, tables_dir, "documents"), _tokenizer(BYTE_TOKENIZER, tokenizers), _tokenizer(PIECES, tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's tokens go in training sequences of one length."""
+    cut = token_pieces(read_table(spark, tables_dir, "documents"), _tokenizer(BYTE_TOKENIZER, tokenizers), END_ID, SEQUENCE_TOKENS)
+    return packed(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
