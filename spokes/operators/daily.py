@@ -19,14 +19,14 @@ GROUP_KEYS = ["year_month", "member_type"]
 TOTAL = "Total"
 
 
-def weekday_metrics(trips: DataFrame) -> DataFrame:
-    """Partial measures per month, rider type and weekday, all durations kept.
+def weekday_metrics(trips: DataFrame, *keys: str) -> DataFrame:
+    """Partial measures per month, rider type and weekday, and per ``keys``; all durations kept.
 
     Columns ``year_month, member_type, day_number, start_day_of_week,
     day_count, max_seconds, sum_seconds, n_seconds``.
     """
     return (trips
-            .groupBy(year_month("started_at").alias("year_month"), "member_type",
+            .groupBy(*keys, year_month("started_at").alias("year_month"), "member_type",
                      weekday_number("started_at").alias("day_number"), "start_day_of_week")
             .agg(F.count(F.lit(1)).alias("day_count"),
                  F.max("trip_duration_seconds").alias("max_seconds"),
@@ -34,6 +34,13 @@ def weekday_metrics(trips: DataFrame) -> DataFrame:
                  F.count("trip_duration_seconds").alias("n_seconds")))
 
 
+def merged_weekdays(parts: DataFrame) -> DataFrame:
+    """:func:`weekday_metrics` of all trips, from those of disjoint parts such as monthly files."""
+    return parts.groupBy(*GROUP_KEYS, "day_number", "start_day_of_week").agg(
+        F.sum("day_count").alias("day_count"), F.max("max_seconds").alias("max_seconds"),
+        F.sum("sum_seconds").alias("sum_seconds"), F.sum("n_seconds").alias("n_seconds"))
+
+
 def _element(day_number: Column, is_max: Column, name: Column, count: Column,
              max_seconds: Column, sum_seconds: Column, n_seconds: Column) -> Column:
     return F.struct(day_number.cast("int").alias("day_number"),
@@ -44,8 +51,8 @@ def _element(day_number: Column, is_max: Column, name: Column, count: Column,
                     clock_text(rounded_mean(sum_seconds, n_seconds)).alias("avg_duration"))
 
 
-def day_elements(trips: DataFrame) -> DataFrame:
-    """Per month and rider type, the ordered elements with their day numbers.
+def day_elements(days: DataFrame) -> DataFrame:
+    """Per month and rider type, the ordered elements with their day numbers, from :func:`weekday_metrics`.
 
     Columns ``year_month, member_type, elements``; each element is
     ``day_number, is_max_rides, start_day_of_week, day_count, max_duration,
@@ -54,7 +61,6 @@ def day_elements(trips: DataFrame) -> DataFrame:
     type get only the Total. ``is_max_rides`` is true on every weekday whose
     count equals the group's highest weekday count and null otherwise.
     """
-    days = weekday_metrics(trips)
     known = (F.col("year_month").isNotNull() & F.col("member_type").isNotNull()
              & F.col("day_number").isNotNull())
     weekday = F.struct("day_number", "start_day_of_week", "day_count", "max_seconds", "sum_seconds", "n_seconds")
@@ -80,14 +86,19 @@ def daily_summary_rows(trips: DataFrame) -> DataFrame:
     is_max_rides, day_count, max_duration, avg_duration``; day number 0 is
     the Total, else Sunday = 1 to Saturday = 7.
     """
-    return day_elements(trips).select(*GROUP_KEYS, F.inline("elements")).select(
+    return day_elements(weekday_metrics(trips)).select(*GROUP_KEYS, F.inline("elements")).select(
         *GROUP_KEYS, "day_number", "start_day_of_week", "is_max_rides", "day_count", "max_duration",
         "avg_duration")
 
 
 def daily_summary(trips: DataFrame) -> DataFrame:
     """The nested weekday report over cleaned trips, ordered by month and rider type."""
-    nested = day_elements(trips).select(*GROUP_KEYS, F.transform("elements", lambda e: F.struct(
+    return daily_summary_of(weekday_metrics(trips))
+
+
+def daily_summary_of(days: DataFrame) -> DataFrame:
+    """:func:`daily_summary` from the weekday measures of all trips."""
+    nested = day_elements(days).select(*GROUP_KEYS, F.transform("elements", lambda e: F.struct(
         e["is_max_rides"].alias("is_max_rides"),
         e["start_day_of_week"].alias("start_day_of_week"),
         e["day_count"].alias("day_count"),

@@ -155,8 +155,21 @@ def monthly_member_stats_from_stations(cleaned: DataFrame, stations: DataFrame,
     instead of every trip, even when the station lookup is too large to
     broadcast.
     """
-    fine = _fine_counts(cleaned, ["year_month", "member_type", "start_station_name", "rideable_type"])
-    return _report_from_counts(checkpointed(_with_start_uuid(fine, stations)), k)
+    return monthly_member_stats_of(month_counts(cleaned), stations, k)
+
+
+def month_counts(cleaned: DataFrame, *keys: str) -> DataFrame:
+    """Trips with a positive duration per month, rider type, start station and bike type, and per ``keys``.
+
+    Counts, maxima and sums, so that the counts of parts of the trips can be
+    put together.
+    """
+    return _fine_counts(cleaned, [*keys, "year_month", "member_type", "start_station_name", "rideable_type"])
+
+
+def monthly_member_stats_of(counts: DataFrame, stations: DataFrame, k: int = 5) -> DataFrame:
+    """:func:`monthly_member_stats` from :func:`month_counts`, whose rows may repeat for parts of the trips."""
+    return _report_from_counts(checkpointed(_with_start_uuid(counts, stations)), k)
 
 
 def station_ride_counts_from_stations(cleaned: DataFrame, stations: DataFrame) -> DataFrame:

@@ -24,15 +24,20 @@ from spokes.session import checkpointed
 SIDES = ("start", "end")
 
 
-def _trip_ends(trips: DataFrame) -> DataFrame:
-    """Both ends of every trip as rows ``side, station_name, station_id`` (two rows per trip)."""
-    return trips.select(F.inline(F.array(
+def _trip_ends(trips: DataFrame, *keys: str) -> DataFrame:
+    """Both ends of every trip as rows ``side, station_name, station_id`` after ``keys`` (two rows per trip)."""
+    return trips.select(*keys, F.inline(F.array(
         F.struct(F.lit("start").alias("side"), F.col("start_station_name").alias("station_name"),
                  F.col("start_station_id").alias("station_id")),
         F.struct(F.lit("end").alias("side"), F.col("end_station_name").alias("station_name"),
                  F.col("end_station_id").alias("station_id")))))
 
 
+def station_id_counts(trips: DataFrame, *keys: str) -> DataFrame:
+    """Trip ends per side, station name and station id, and per ``keys``: ``side, station_name, station_id, rides``."""
+    return _trip_ends(trips, *keys).groupBy(*keys, "side", "station_name", "station_id").agg(F.count(F.lit(1)).alias("rides"))
+
+
 def station_id_report(trips: DataFrame) -> DataFrame:
     """Per trip end and distinct station name: its ids and its rides.
 
@@ -43,9 +48,13 @@ def station_id_report(trips: DataFrame) -> DataFrame:
     map-side, so a station holding a large share of all rides costs no more
     than any other.
     """
-    pairs = _trip_ends(trips).groupBy("side", "station_name", "station_id").agg(F.count(F.lit(1)).alias("rides"))
-    ids = F.array_sort(F.collect_list("station_id"))
-    return pairs.groupBy("side", "station_name").agg(
+    return station_ids_of(station_id_counts(trips))
+
+
+def station_ids_of(counts: DataFrame) -> DataFrame:
+    """:func:`station_id_report` from :func:`station_id_counts`, whose rows may repeat for parts of the trips."""
+    ids = F.array_sort(F.collect_set("station_id"))
+    return counts.groupBy("side", "station_name").agg(
         F.when(F.size(ids) > 0, F.array_join(ids, ", ")).alias("ids"),
         F.sum("rides").alias("rides"))
 
@@ -57,15 +66,14 @@ def station_id_lists(trips: DataFrame, side: str) -> DataFrame:
     return station_id_report(trips).where(F.col("side") == side).drop("side")
 
 
-def pair_station_sides(trips: DataFrame) -> DataFrame:
-    """Start and end id lists side by side, matched on equal non-null names.
+def pair_station_sides(lists: DataFrame) -> DataFrame:
+    """From :func:`station_id_report`: start and end id lists side by side, matched on equal non-null names.
 
     Columns ``start_name, start_ids, has_start, end_name, end_ids, has_end``:
     one row per name seen at either end (a full outer pairing), plus one row
     for unnamed starts and one for unnamed ends, which never match. Built as
     one aggregate over the per-side lists instead of a join.
     """
-    lists = station_id_report(trips)
     is_start, is_end = F.col("side") == "start", F.col("side") == "end"
     # Unnamed stations are grouped per side; named ones pair across sides.
     unnamed_side = F.when(F.col("station_name").isNull(), F.col("side"))
@@ -112,7 +120,12 @@ def build_stations(trips: DataFrame, overrides: DataFrame | None = None) -> Data
       for end-only rows, or ``'S'`` / ``'E'`` for the unnamed groups, laid
       out as a uuid; it is the same on every build.
     """
-    rows = reconcile_station_ids(pair_station_sides(trips), overrides)
+    return build_stations_of(station_id_report(trips), overrides)
+
+
+def build_stations_of(lists: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """:func:`build_stations` from the id lists of both trip ends."""
+    rows = reconcile_station_ids(pair_station_sides(lists), overrides)
     identity = (F.when(F.col("has_start") & F.col("start_name").isNotNull(),
                        F.concat(F.lit("S:"), F.col("start_name")))
                 .when(F.col("has_start"), F.lit("S"))

@@ -40,10 +40,10 @@ def require_not_null(df: DataFrame, columns: list[str], what: str) -> DataFrame:
     return df.where(passes)
 
 
-def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_trips_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """Loads monthly trip files into one typed raw trip table.
 
-    ``path`` is a folder, file or glob of CSV files. Every file must carry a
+    ``path`` is a folder, file or glob of CSV files, or a list of them. Every file must carry a
     header naming the 13 declared fields. An unparsable value or a null
     ``ride_id`` fails the whole load instead of being skipped. Each row gets
     ``source_file``, the name of the file it came from. An empty field is
