@@ -145,6 +145,29 @@ def notification_outbox(items: DataFrame, vaults: DataFrame, users: DataFrame, a
         .orderBy(F.col("itemAge").desc(), F.col("item_id").asc()))
 
 
+def vault_summary(items: DataFrame, vaults: DataFrame, users: DataFrame, as_of: dt.datetime | str,
+                  max_age_days: int = 90, vault_ids: list[str] | None = None) -> DataFrame:
+    """The audit in figures, one row per audited vault, also without items.
+
+    ``vault_id, vault_name, logins, expired_items, oldest_age`` of the
+    expired ones, ``without_recipient`` (expired items whose last editor is
+    no active user) and ``editors_to_notify`` (different editors of the
+    others). A chosen vault that the account may not manage is left out.
+    """
+    audited = managed_vaults(vaults) if vault_ids is None else managed_vaults(vaults).where(F.col("id").isin(*vault_ids))
+    active = broadcast_if_small(users.where(F.col("state") == ACTIVE).select(F.col("id").alias("_user_id")))
+    logins = audited_items(items, vaults, as_of, vault_ids)
+    logins = logins.join(active, logins.last_edited_by == active._user_id, "left")
+    expired = F.coalesce(F.col("age_days") >= max_age_days, F.lit(False))
+    figures = logins.groupBy("vault_id").agg(
+        F.count(F.lit(1)).alias("logins"), F.count_if(expired).alias("expired_items"), F.max(F.when(expired, F.col("age_days"))).alias("oldest_age"),
+        F.count_if(expired & F.col("_user_id").isNull()).alias("without_recipient"),
+        F.count_distinct(F.when(expired, F.col("_user_id"))).alias("editors_to_notify"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) if c != "oldest_age" else F.col(c) for c in figures.columns[1:]]
+    return (audited.select(F.col("id").alias("vault_id"), F.col("name").alias("vault_name"))
+            .join(figures, "vault_id", "left").select("vault_id", "vault_name", *counts))
+
+
 def delivery_log(outbox: DataFrame, responses: DataFrame) -> DataFrame:
     """Recorded delivery attempts for the outbox's items, as ``INFO`` (status 200) or ``ERROR``.
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.operators import audit
@@ -120,3 +121,27 @@ def resend_failed_notifications(spark: SparkSession, tables_dir: str, out_dir: s
     path = out_dir or work_dir(spark, "resend_failed_notifications")
     export_json(audit.undelivered_messages(messages, read_table(spark, tables_dir, "webhook_responses")), path)
     return read_json_export(spark, path, RESEND_SCHEMA)
+
+
+def credential_audit_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = AS_OF, max_age_days: int = MAX_AGE_DAYS,
+                         vault_ids: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Audits the chosen vaults, or every managed one, and returns a summary of each.
+
+    Writes the expiry report as CSV to ``report`` and the messages as JSON
+    Lines to ``messages`` under ``out_dir``, oldest first. Both are counted
+    while they are written, and the total number of expired items is logged.
+    """
+    items, vaults = _tables(spark, tables_dir)
+    users = read_table(spark, tables_dir, "vault_users")
+    path = out_dir or work_dir(spark, "credential_audit_run")
+    chosen = (as_of, max_age_days, vault_ids)
+    reported, addressed = Observation("report"), Observation("messages")
+    rows = F.count(F.lit(1)).alias("rows")
+    report = audit.expiry_report(items, vaults, *chosen, with_vault=True).observe(reported, rows)
+    report.write.mode("errorifexists").options(**VERBATIM_CSV).csv(f"{path}/report")
+    export_json(audit.notification_outbox(items, vaults, users, *chosen).observe(addressed, rows), f"{path}/messages")
+    expired, messages = reported.get["rows"], addressed.get["rows"]
+    if expired != messages:
+        raise RuntimeError(f"{expired} expired items but {messages} messages; the tables changed during the audit")
+    LOG.info("credential audit as of %s: %d expired items written to %s", as_of, expired, path)
+    return audit.vault_summary(items, vaults, users, *chosen)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from spokes.plans import audit_reports, exports, trip_reports, trip_tables
+from spokes.plans import audit_reports, exports, trip_reports, trip_store, trip_tables
 
-Job = Callable[[SparkSession, str], DataFrame]
+#: A job takes the session, the folder of tables and its own parameters by name, most of which have defaults.
+Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     "clean_trips": trip_tables.write_cleaned_trips,
     "build_stations": trip_tables.write_stations,
     "enrich_trips": trip_tables.write_enriched_trips,
     "build_trip_tables": trip_tables.build_trip_tables,
+    "refresh_trip_reports": trip_store.refresh_trip_reports,
     "daily_summary": trip_reports.daily_summary,
     "daily_summary_flat": trip_reports.daily_summary_flat,
     "daily_summary_json_export": exports.daily_summary_json_export,
@@ -44,6 +46,10 @@ JOBS: dict[str, Job] = {
     "late_trip_counts": trip_reports.late_trip_counts,
     "repeated_ride_ids": trip_reports.repeated_ride_ids,
     "station_flows": trip_reports.station_flows,
+    "station_aliases": trip_reports.station_aliases,
+    "daily_bike_balance": trip_reports.daily_bike_balance,
+    "locate_dockless_trips": trip_reports.locate_dockless_trips,
+    "membership_likelihood": trip_reports.membership_likelihood,
     "duration_histogram": trip_reports.duration_histogram,
     "duration_box_stats": trip_reports.duration_box_stats,
     "duration_box_stats_by_bike": trip_reports.duration_box_stats_by_bike,
@@ -62,4 +68,5 @@ JOBS: dict[str, Job] = {
     "expiry_notifications": audit_reports.expiry_notifications,
     "delivery_log": audit_reports.delivery_log,
     "resend_failed_notifications": audit_reports.resend_failed_notifications,
+    "credential_audit_run": audit_reports.credential_audit_run,
 }

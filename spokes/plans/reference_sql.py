@@ -495,3 +495,54 @@ SELECT f.*, f.rides / s.total AS start_share, coalesce(b.rides, 0) AS return_rid
 FROM flows f JOIN starts s USING (start_station_name)
 LEFT JOIN flows b ON b.start_station_name = f.end_station_name AND b.end_station_name = f.start_station_name
 """
+
+MONTHLY_FIGURES_CHANGED = f"""
+WITH trips AS (
+  SELECT strftime(started_at, '%Y-%m') AS year_month, member_type, trip_duration_seconds AS seconds,
+         source_file = (SELECT max(source_file) FROM rides) AS is_new
+  FROM ({CLEAN_TRIPS_WITH_SOURCE_FILE}) WHERE trip_duration_seconds > 0)
+SELECT year_month, member_type, count(*) FILTER (NOT is_new) AS rides_before, count(*) AS rides_after,
+       avg(seconds) FILTER (NOT is_new) AS mean_seconds_before, avg(seconds) AS mean_seconds_after,
+       CASE WHEN bool_and(is_new) THEN 'new' WHEN bool_or(is_new) THEN 'revised' ELSE 'same' END AS change
+FROM trips GROUP BY year_month, member_type
+"""
+
+STATION_ALIASES = f"""
+WITH RECURSIVE ends AS (
+  SELECT start_station_name AS name, {_strip('start_station_id')} AS id FROM rides WHERE start_station_name IS NOT NULL
+  UNION ALL SELECT end_station_name, {_strip('end_station_id')} FROM rides WHERE end_station_name IS NOT NULL),
+links AS (SELECT DISTINCT name, id FROM ends WHERE id IS NOT NULL),
+steps AS (SELECT DISTINCT a.name, b.name AS other FROM links a JOIN links b USING (id)),
+reach AS (
+  SELECT name, name AS other FROM ends
+  UNION SELECT r.name, s.other FROM reach r JOIN steps s ON s.name = r.other),
+groups AS (
+  SELECT r.name, min(r.other) AS group_name, count(DISTINCT r.other) AS group_size,
+         CASE WHEN count(l.id) > 0 THEN array_to_string(list_sort(list(DISTINCT l.id) FILTER (l.id IS NOT NULL)), ', ') END AS group_ids
+  FROM reach r LEFT JOIN links l ON l.name = r.other GROUP BY r.name)
+SELECT e.name AS station_name, group_name, group_size, group_ids, count(*) AS trip_ends
+FROM ends e JOIN groups g ON g.name = e.name GROUP BY ALL
+"""
+
+DAILY_BIKE_BALANCE = f"""
+WITH moves AS (
+  SELECT start_station_name AS station_name, started_at AS moment, 1 AS leaves FROM ({CLEAN_TRIPS}) WHERE trip_duration_seconds > 0
+  UNION ALL SELECT end_station_name, ended_at, 0 FROM ({CLEAN_TRIPS}) WHERE trip_duration_seconds > 0),
+running AS (
+  SELECT station_name, CAST(moment AS DATE) AS ride_date, leaves,
+         sum(2 * leaves - 1) OVER (PARTITION BY station_name, CAST(moment AS DATE) ORDER BY moment, leaves ROWS UNBOUNDED PRECEDING) AS missing
+  FROM moves WHERE station_name IS NOT NULL)
+SELECT station_name, ride_date, CAST(sum(leaves) AS BIGINT) AS departures, CAST(sum(1 - leaves) AS BIGINT) AS arrivals,
+       CAST(sum(1 - 2 * leaves) AS BIGINT) AS net_change, CAST(greatest(0, max(missing)) AS BIGINT) AS bikes_needed
+FROM running GROUP BY station_name, ride_date
+"""
+
+CREDENTIAL_AUDIT_RUN = f"""
+WITH {_candidates(False)},
+judged AS (
+  SELECT c.*, u.id AS recipient FROM candidates c LEFT JOIN vault_users u ON u.id = c.last_edited_by AND u.state = 'ACTIVE')
+SELECT v.id AS vault_id, v.name AS vault_name, count(j.id) AS logins, count(j.id) FILTER (age >= 90) AS expired_items,
+       max(age) FILTER (age >= 90) AS oldest_age, count(j.id) FILTER (age >= 90 AND recipient IS NULL) AS without_recipient,
+       count(DISTINCT recipient) FILTER (age >= 90) AS editors_to_notify
+FROM vaults v LEFT JOIN judged j ON j.vault_id = v.id WHERE v.can_manage GROUP BY v.id, v.name
+"""

@@ -10,16 +10,22 @@ every cleaned trip.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.operators import charts, daily, distributions, flows, monthly, quality, stations
+from spokes.operators import aliases, balance, charts, daily, distributions, flows, monthly, nearby, quality, riders, stations
 from spokes.operators.sample import sample_rows, trip_sample
 from spokes.plans.trip_tables import cleaned_trips, enriched_trips, raw_trips
 from spokes.plans.trip_tables import stations as station_table
+from spokes.session import checkpointed, work_dir
+from spokes.sources.tables import write_table
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
+#: Trips from then on are scored by what earlier ones show.
+CAMPAIGN_START = dt.datetime(2023, 3, 1)
 
 
 def chart_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,3 +192,26 @@ def trip_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips between each pair of stations, with the flow back."""
     return flows.station_flows(cleaned_trips(spark, tables_dir))
+
+
+def station_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names each station has had, grouped by the ids they share."""
+    return aliases.station_aliases(raw_trips(spark, tables_dir))
+
+
+def daily_bike_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes leaving, arriving and needed at midnight, per station and day."""
+    return balance.daily_bike_balance(cleaned_trips(spark, tables_dir))
+
+
+def locate_dockless_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the trips with the nearest station's name where a bike was away from a dock; returns the places."""
+    trips = raw_trips(spark, tables_dir)
+    located = checkpointed(nearby.nearest_stations(nearby.dockless_places(trips), nearby.known_stations(trips)))
+    write_table(nearby.fill_dockless_ends(trips, located), out_dir or work_dir(spark, "located_trips"))
+    return located
+
+
+def membership_likelihood(spark: SparkSession, tables_dir: str, since: dt.datetime = CAMPAIGN_START) -> DataFrame:
+    """How likely each later trip is a member's; casual trips that score high are worth a campaign."""
+    return riders.membership_likelihood(cleaned_trips(spark, tables_dir), since)

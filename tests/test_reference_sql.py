@@ -56,6 +56,9 @@ CASES = {
     "delivery_log": (audit_reports.delivery_log, sql.DELIVERY_LOG),
     "resend_failed_notifications": (audit_reports.resend_failed_notifications, sql.RESEND_FAILED_NOTIFICATIONS),
     "station_flows": (trip_reports.station_flows, sql.STATION_FLOWS),
+    "station_aliases": (trip_reports.station_aliases, sql.STATION_ALIASES),
+    "daily_bike_balance": (trip_reports.daily_bike_balance, sql.DAILY_BIKE_BALANCE),
+    "credential_audit_run": (audit_reports.credential_audit_run, sql.CREDENTIAL_AUDIT_RUN),
 }
 
 #: Sums of many doubles, added in a different order by each engine.
