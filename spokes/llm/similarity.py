@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm.arrow import group_starts, integers, pieces, recurring_rows, whole_groups
-from spokes.llm.components import connected_components
 from spokes.llm.words import FOLDED_WORDS, mix, split_words, window_hashes
+from spokes.operators.components import connected_components
 from spokes.operators.sizing import broadcast_if_small
 from spokes.session import checkpointed, work_dir
 from spokes.sources.tables import write_table
@@ -243,11 +243,13 @@ def _sets(texts: DataFrame, source: DataFrame, measure: Similarity, pack: Callab
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """A bit for each shingle, in a power of two of at least two bits a shingle."""
-    bits = min(1 << 16, max(256, 1 << (2 * len(hashes) - 1).bit_length()))
-    flags = np.zeros(bits, bool)
-    flags[(hashes & np.uint64(bits - 1)).astype(np.int64)] = True
-    return np.packbits(flags).tobytes()
+    """Whether an odd number of shingles falls on each bit, of which there is about one a shingle.
+
+    Shingles that two sets share cancel out, so their bitmaps differ in no
+    more bits than the sets do in shingles, however large both are.
+    """
+    bits = min(1 << 16, max(256, 1 << (len(hashes) - 1).bit_length()))
+    return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
 def _telling_tiles(tiles: DataFrame) -> DataFrame:
@@ -303,11 +305,12 @@ def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Call
 def _overlaps(size, root, block, maps, measure: Similarity) -> np.ndarray:
     """The most that each two sets of a tile can share, by the larger size; -1 where that is too little or they are connected."""
     shortest = min(map(len, maps))
-    bits = np.stack([np.unpackbits(np.bitwise_or.reduce(np.frombuffer(m, np.uint8).reshape(-1, shortest), 0)) for m in maps]).astype(np.float32)
-    common, full = bits @ bits.T, bits.sum(1)
-    # a bit that only one of the two sets has is a shingle that the other lacks
-    most = np.minimum(size[:, None] - (full[:, None] - common), size[None, :] - (full[None, :] - common))
-    fits = measure.reached(most, size[:, None] + size[None, :]) & (root[:, None] != root[None, :])
+    bits = np.stack([np.unpackbits(np.bitwise_xor.reduce(np.frombuffer(m, np.uint8).reshape(-1, shortest), 0)) for m in maps]).astype(np.float32)
+    full, both = bits.sum(1), size[:, None] + size[None, :]
+    # every bit in which two bitmaps differ is a shingle that one of the sets lacks
+    differing = full[:, None] + full[None, :] - 2 * (bits @ bits.T)
+    most = np.minimum((both - differing) / 2, np.minimum(size[:, None], size[None, :]))
+    fits = measure.reached(most, both) & (root[:, None] != root[None, :])
     if block.min() != block.max():
         fits &= block[:, None] != block[None, :]
     return np.where(fits, most / np.maximum(size[:, None], size[None, :]), -1)
