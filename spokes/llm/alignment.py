@@ -31,7 +31,7 @@ from spokes.session import work_dir
 from spokes.sources.tables import write_table
 
 #: A block ends after so many bytes of text.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 
 
 @dataclass
@@ -57,7 +57,7 @@ def tokens(texts: pa.Array, byte_tokenizer: str, piece_model: str) -> tuple[Toke
     found = second.encode(pa.array(given, pa.string()))
     b = Tokens(found.values.to_numpy().astype(np.int64), found.offsets.to_numpy().astype(np.int64), second.bytes)
     data, bounds = text_bytes(pa.array([" " + text if text else "" for text in given], pa.string()))
-    same = _spells(a, data, bounds) & _spells(b, data, bounds)
+    same = _spells(b, data, bounds)  # every byte is in the vocabulary of side A, so that its tokens always spell the text
     return _only(a, same), _only(b, same)
 
 
