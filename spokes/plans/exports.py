@@ -1,8 +1,9 @@
 """Export and refresh jobs of the analysis run.
 
 The monthly statistics and the chart sample are the two expensive inputs of
-the charts. Both are saved once and reused by later runs while the saved
-copy is complete; every chart table is then derived from the saved copies.
+the charts. Both are saved once and reused by later runs, until the trips or
+station overrides they come from change; every chart table is then derived
+from the saved copies.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from spokes.sources.exports import (
     read_csv_export,
     read_json_export,
 )
-from spokes.sources.tables import write_table
+from spokes.sources.paths import fingerprint
+from spokes.sources.tables import table_path, write_table
 
 #: Bump when a cached result's definition changes, so old copies are not reused.
 CACHE_VERSION = "v3"
@@ -36,14 +38,16 @@ MONTHLY_STATS_TEXT = T.StructType([
 ])
 
 
-def _cache_key(tables_dir: str, name: str) -> str:
+def _saved(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a result of the current tables is saved."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{CACHE_VERSION}/{digest}/{name}"
+    inputs = fingerprint(spark, *(table_path(tables_dir, table) for table in ("rides", "station_overrides")))
+    return cache_dir(spark, f"{CACHE_VERSION}/{digest}/{name}/{inputs}")
 
 
 def monthly_stats_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The monthly statistics as CSV (nested values as JSON text), reused when already saved."""
-    path = path or cache_dir(spark, _cache_key(tables_dir, "monthly_member_stats_csv"))
+    path = path or _saved(spark, tables_dir, "monthly_member_stats_csv")
     return cached_result(
         spark, path,
         build=lambda: trip_reports.monthly_member_stats(spark, tables_dir),
@@ -53,7 +57,7 @@ def monthly_stats_export(spark: SparkSession, tables_dir: str, path: str | None
 
 def sample_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The chart sample as CSV, reused when already saved."""
-    path = path or cache_dir(spark, _cache_key(tables_dir, "trip_sample_csv"))
+    path = path or _saved(spark, tables_dir, "trip_sample_csv")
     return cached_result(
         spark, path,
         build=lambda: trip_reports.chart_sample(spark, tables_dir).orderBy("index"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,19 @@ def require_not_null(df: DataFrame, columns: list[str], what: str) -> DataFrame:
     return df.where(passes)
 
 
-def read_trips_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def files_with_quoted_breaks(spark: SparkSession, path: str | list[str]) -> dict[str, bool]:
+    """Whether each text file under ``path`` may hold a line break inside quotes, by the file's address.
+
+    Quotes inside a field are doubled, so only a field that goes on in the
+    next line leaves a line with an odd number of them. The lines are read in
+    splits and counted per file; one row a file comes back.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.max(quotes % 2 == 1).alias("open"))
+    return {row.file: row.open for row in lines.collect()}
+
+
+def read_trips_csv(spark: SparkSession, path: str | list[str], multi_line: bool | None = None) -> DataFrame:
     """Loads monthly trip files into one typed raw trip table.
 
     ``path`` is a folder, file or glob of CSV files, or a list of them. Every file must carry a
@@ -50,10 +64,16 @@ def read_trips_csv(spark: SparkSession, path: str | list[str], multi_line: bool
     null; a quoted empty field (``""``) is an empty string. Values of columns that a
     query doesn't read aren't parsed; load the files into a table to check all.
 
-    ``multi_line`` allows quoted fields with line breaks; it reads each file
-    in one task, so keep it on unless files are known to be free of them and
-    are large enough to be worth splitting.
+    A file whose quoted fields hold line breaks has to be read by one task,
+    while others are split among many. By default the files are looked
+    through first to tell which is which; ``multi_line`` says so for all.
     """
+    if multi_line is None:
+        broken = files_with_quoted_breaks(spark, path)
+        multi_line = any(broken.values())
+        if multi_line and not all(broken.values()):
+            parts = [[unquote(file) for file, is_broken in broken.items() if is_broken == side] for side in (True, False)]
+            return read_trips_csv(spark, parts[0], True).unionByName(read_trips_csv(spark, parts[1], False))
     raw = (spark.read.schema(RAW_TRIP_FIELDS)
            .options(**TRIP_READ_OPTIONS)
            .option("multiLine", "true" if multi_line else "false")

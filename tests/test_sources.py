@@ -6,11 +6,14 @@ import datetime as dt
 import json
 import os
 import tempfile
+from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.plans.audit_reports import REPORT_SCHEMA, write_report_csv
+from spokes.plans.exports import monthly_stats_export
 from spokes.sources import (
     cached_result,
     complete_versions,
@@ -23,6 +26,8 @@ from spokes.sources import (
     read_users,
     read_vaults,
 )
+from spokes.sources.trips_csv import files_with_quoted_breaks
+from tests.conftest import data_dir
 
 HEADER = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,"
           "end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual")
@@ -57,6 +62,34 @@ def test_trip_files_keep_text_verbatim_and_name_the_file(spark):
     assert rows["A2"].rideable_type is None and rows["A2"].ended_at is None
 
 
+def test_only_files_with_line_breaks_in_quotes_are_read_whole(spark):
+    folder = _scratch()
+    for name, text in (("a b%2.csv", '"Two\nLines"'), ("plain.csv", '"quote "" inside"'), ("more.csv", "none")):
+        _write(folder, name, HEADER + "\n" + "".join(f"{name}{i},,,,{text},,,,,,,,\n" for i in range(3000)))
+    found = {unquote(file).rsplit("/", 1)[1]: is_open for file, is_open in files_with_quoted_breaks(spark, folder).items()}
+    assert found == {"a b%2.csv": True, "plain.csv": False, "more.csv": False}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        trips = read_trips_csv(spark, folder)
+        trips = trips.withColumn("task", F.spark_partition_id())
+        tasks = trips.groupBy("start_station_name").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.start_station_name: r.n for r in tasks} == {"Two\nLines": 3000, 'quote " inside': 3000, "none": 3000}
+    assert {r.start_station_name: r.tasks > 1 for r in tasks} == {"Two\nLines": False, 'quote " inside': True, "none": True}
+
+
+def test_saved_results_follow_their_tables(spark):
+    tables = _scratch()
+    rides = spark.read.parquet(f"{data_dir('sf0.001')}/rides.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/station_overrides.parquet").write.parquet(f"{tables}/station_overrides.parquet")
+    rides.where("started_at < '2021-01-01'").write.parquet(f"{tables}/rides.parquet")
+    first = monthly_stats_export(spark, tables)
+    assert set(monthly_stats_export(spark, tables).inputFiles()) == set(first.inputFiles())
+    rides.where("started_at >= '2021-01-01'").write.mode("append").parquet(f"{tables}/rides.parquet")
+    assert monthly_stats_export(spark, tables).count() > first.count()
+
+
 def test_trip_load_fails_on_missing_ride_id(spark):
     folder = _scratch()
     _write(folder, "202401-tripdata.csv", HEADER + "\n,classic_bike,2024-01-01 10:00:00,,,,,,,,,,member\n")
