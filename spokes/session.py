@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 #: Starting points for very large inputs on a cluster: shuffles start wide and
 #: adaptive execution coalesces them to ~256 MB partitions; scans split files
@@ -67,10 +70,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes the shuffle files of a query when the query ends.
+
+    Else they stay on the executors' disks until the driver collects garbage.
+    Use it where a result is saved, so that nothing needs its shuffles again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved under the checkpoint folder, with its lineage cut."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_freed(df.sparkSession):
+        return df.checkpoint(eager=True)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

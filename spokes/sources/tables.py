@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.session import shuffles_freed
 from spokes.sources.paths import is_complete
 
 VERSION_PREFIX = "v="
@@ -42,7 +43,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
