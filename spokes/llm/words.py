@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at a time; bounds the temporary arrays, not the texts.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _SPACES = [0x20, *range(0x09, 0x0E)]
