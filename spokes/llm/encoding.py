@@ -18,9 +18,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from spokes.llm.words import FOLDED_WORDS, WRITTEN_WORDS, split_words
 
 #: Words whose ids a worker keeps between batches; the rest are encoded again.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 #: Latin letters and the marks that may follow them; most words need no more of the tokenizer than its model.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#]*)")
+_SAMPLE = "The quick, brown fox's 12 jumps  over\n the dogs "
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -41,6 +42,9 @@ class WordEncoder:
         spell = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.plain = self._reads_plainly()
+        whole = self.tokenizer.encode(_SAMPLE, add_special_tokens=False).ids
+        if self.encode(pa.array([_SAMPLE]))[0].tolist() != whole:
+            raise ValueError(f"{path} joins text across white space; encode whole texts with it")
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin; ``end_id`` follows each text. Null is empty."""

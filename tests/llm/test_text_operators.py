@@ -116,6 +116,12 @@ def test_token_files_round_trip_and_histogram(spark, docs, tmp_path):
             (lengths == r.n_tokens).sum(), (lengths > r.n_tokens).sum(), np.minimum(lengths, r.n_tokens).sum())
 
 
+def test_tokenizers_that_join_words_are_refused():
+    from spokes.llm.encoding import encoder
+    with pytest.raises(ValueError, match="white space"):
+        encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs):
     model = coder(PIECES).model
     texts = {i: t or "" for i, t, _ in rows()}
