@@ -23,6 +23,7 @@ from spokes.session import checkpointed
 
 LOGIN = "LOGIN"
 ACTIVE = "ACTIVE"
+SERVICE = "SERVICE_ACCOUNT"
 
 
 def flatten_items(items: DataFrame) -> DataFrame:
@@ -145,6 +146,33 @@ def notification_outbox(items: DataFrame, vaults: DataFrame, users: DataFrame, a
         .orderBy(F.col("itemAge").desc(), F.col("item_id").asc()))
 
 
+def hand_over_logins(items: DataFrame, vaults: DataFrame, users: DataFrame, as_of: dt.datetime | str,
+                     vault_ids: list[str] | None = None) -> DataFrame:
+    """Logins whose last editor is no active user, with the colleague to ask instead, oldest first.
+
+    That is the active person who last edited the most logins of the vault,
+    of equals the one with the smallest id; service accounts are never asked.
+    A vault without such a person has null ``owner_id`` and ``owner_logins``,
+    and its messages have no address. Logins of any age are listed, those of
+    unknown age last.
+    """
+    logins = audited_items(items, vaults, as_of, vault_ids)
+    editors = users.select(F.col("id").alias("_user_id"), F.col("state").alias("editor_state"), "email",
+                           (~F.col("type").eqNullSafe(SERVICE)).alias("is_person"))
+    active = F.coalesce(F.col("editor_state") == ACTIVE, F.lit(False))
+    # counted per vault and editor before users are looked up, so that a vault with most of the logins is a few rows
+    edits = logins.groupBy("vault_id", "last_edited_by").agg(F.count("*").alias("n"))
+    owner = F.min(F.struct((-F.col("n")).alias("order"), F.col("_user_id").alias("id"), "email"))
+    owners = checkpointed(edits.join(editors.where(active & F.col("is_person")), F.col("last_edited_by") == F.col("_user_id"))
+                          .groupBy(F.col("vault_id").alias("_vault_id")).agg(owner.alias("owner")))
+    left = (logins.join(broadcast_if_small(editors), F.col("last_edited_by") == F.col("_user_id"), "left").where(~active)
+            .join(broadcast_if_small(owners), F.col("vault_id") == F.col("_vault_id"), "left"))
+    message = F.struct(F.col("title").alias("itemTitle"), F.col("owner.email").alias("user_email"))
+    return (left.select(F.col("id").alias("item_id"), "vault_id", F.col("age_days").alias("item_age"), "editor_state", F.col("owner.id").alias("owner_id"),
+                        (-F.col("owner.order")).alias("owner_logins"), F.to_json(message, {"ignoreNullFields": "false"}).alias("message"))
+            .orderBy(F.col("item_age").desc_nulls_last(), F.col("item_id").asc()))
+
+
 def vault_summary(items: DataFrame, vaults: DataFrame, users: DataFrame, as_of: dt.datetime | str,
                   max_age_days: int = 90, vault_ids: list[str] | None = None) -> DataFrame:
     """The audit in figures, one row per audited vault, also without items.

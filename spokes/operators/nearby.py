@@ -54,6 +54,28 @@ def _distance() -> Column:
     return 2 * EARTH_M * F.atan2(length(-1), length(1))
 
 
+def _near_pairs(places: DataFrame, known: DataFrame, width: float) -> DataFrame:
+    """``lat, lng, station, distance`` of the stations in the cubes around each place; both sides come from :func:`_on_sphere`.
+
+    Cubes are ``width`` wide, in radii of the earth, so every station within that distance is among them.
+    """
+    def cube(prefix: str) -> list[Column]:
+        return [F.floor(F.col(f"{prefix}{c}") / width) for c in "xyz"]
+
+    around = F.array(*(F.struct(*(F.lit(d).alias(c) for d, c in zip((i, j, k), "xyz", strict=True)))
+                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)))
+    near = places.select("lat", "lng", "px", "py", "pz", F.explode(around).alias("step")).select(
+        "lat", "lng", "px", "py", "pz", *((at + F.col(f"step.{c}")).alias(f"c{c}") for at, c in zip(cube("p"), "xyz", strict=True)))
+    dealt = known.select("*", *(at.alias(f"c{c}") for at, c in zip(cube("s"), "xyz", strict=True)))
+    return near.join(broadcast_if_small(dealt), ["cx", "cy", "cz"]).select("lat", "lng", "station", _distance().alias("distance"))
+
+
+def stations_within(places: DataFrame, stations: DataFrame, metres: float) -> DataFrame:
+    """``lat, lng, station`` of every station at most ``metres`` from each of ``places(lat, lng)``."""
+    pairs = _near_pairs(_on_sphere(places, "p"), _on_sphere(stations, "s").select("station", "sx", "sy", "sz"), metres / EARTH_M)
+    return pairs.where(F.col("distance") <= metres).drop("distance")
+
+
 def nearest_stations(places: DataFrame, stations: DataFrame) -> DataFrame:
     """``places(lat, lng, ...)`` with ``nearest_station`` and ``distance_m``, however far; both null if there are no stations.
 
@@ -67,16 +89,7 @@ def nearest_stations(places: DataFrame, stations: DataFrame) -> DataFrame:
     anywhere = not known.isEmpty()
     while anywhere and not left.isEmpty():
         last = width > 2  # such cubes and their neighbours hold the whole sphere
-
-        def cube(prefix: str, width: float = width) -> list[Column]:
-            return [F.floor(F.col(f"{prefix}{c}") / width) for c in "xyz"]
-
-        around = F.array(*(F.struct(*(F.lit(d).alias(c) for d, c in zip((i, j, k), "xyz", strict=True)))
-                           for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)))
-        near = left.select("lat", "lng", "px", "py", "pz", F.explode(around).alias("step")).select(
-            "lat", "lng", "px", "py", "pz", *((at + F.col(f"step.{c}")).alias(f"c{c}") for at, c in zip(cube("p"), "xyz", strict=True)))
-        dealt = known.select("*", *(at.alias(f"c{c}") for at, c in zip(cube("s"), "xyz", strict=True)))
-        pairs = near.join(broadcast_if_small(dealt), ["cx", "cy", "cz"]).select("lat", "lng", "station", _distance().alias("distance"))
+        pairs = _near_pairs(left, known, width)
         best = checkpointed(pairs.groupBy("lat", "lng").agg(F.min("distance").alias("distance_m"))
                             .where(F.lit(last) | (F.col("distance_m") + TIE_M < width * EARTH_M)))
         # a straight line through the sphere is shorter than the way along it, so the bound also holds for cubes

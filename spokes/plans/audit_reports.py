@@ -44,6 +44,7 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 RESEND_SCHEMA = "item_id string, item_age long, attempts long, last_status int, last_error string, message string"
+HAND_OVER_SCHEMA = "item_id string, vault_id string, item_age long, editor_state string, owner_id string, owner_logins long, message string"
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -123,6 +124,14 @@ def resend_failed_notifications(spark: SparkSession, tables_dir: str, out_dir: s
     return read_json_export(spark, path, RESEND_SCHEMA)
 
 
+def hand_over_logins(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes a message to the new owner of each login whose last editor is gone, oldest first, and returns them."""
+    items, vaults = _tables(spark, tables_dir)
+    path = out_dir or work_dir(spark, "hand_over_logins")
+    export_json(audit.hand_over_logins(items, vaults, read_table(spark, tables_dir, "vault_users"), AS_OF), path)
+    return read_json_export(spark, path, HAND_OVER_SCHEMA)
+
+
 def credential_audit_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = AS_OF, max_age_days: int = MAX_AGE_DAYS,
                          vault_ids: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """Audits the chosen vaults, or every managed one, and returns a summary of each.

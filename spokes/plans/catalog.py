@@ -50,6 +50,9 @@ JOBS: dict[str, Job] = {
     "daily_bike_balance": trip_reports.daily_bike_balance,
     "locate_dockless_trips": trip_reports.locate_dockless_trips,
     "membership_likelihood": trip_reports.membership_likelihood,
+    "bikes_in_use": trip_reports.bikes_in_use,
+    "campaign_sites": trip_reports.campaign_sites,
+    "station_ride_forecast": trip_reports.station_ride_forecast,
     "duration_histogram": trip_reports.duration_histogram,
     "duration_box_stats": trip_reports.duration_box_stats,
     "duration_box_stats_by_bike": trip_reports.duration_box_stats_by_bike,
@@ -68,5 +71,6 @@ JOBS: dict[str, Job] = {
     "expiry_notifications": audit_reports.expiry_notifications,
     "delivery_log": audit_reports.delivery_log,
     "resend_failed_notifications": audit_reports.resend_failed_notifications,
+    "hand_over_logins": audit_reports.hand_over_logins,
     "credential_audit_run": audit_reports.credential_audit_run,
 }

@@ -546,3 +546,33 @@ SELECT v.id AS vault_id, v.name AS vault_name, count(j.id) AS logins, count(j.id
        count(DISTINCT recipient) FILTER (age >= 90) AS editors_to_notify
 FROM vaults v LEFT JOIN judged j ON j.vault_id = v.id WHERE v.can_manage GROUP BY v.id, v.name
 """
+
+HAND_OVER_LOGINS = f"""
+WITH {_candidates(False)},
+edits AS (
+  SELECT c.vault_id, u.id, u.email, count(*) AS n FROM candidates c JOIN vault_users u ON u.id = c.last_edited_by
+  WHERE u.state = 'ACTIVE' AND u.type IS DISTINCT FROM 'SERVICE_ACCOUNT' GROUP BY ALL),
+owners AS (SELECT * FROM edits QUALIFY row_number() OVER (PARTITION BY vault_id ORDER BY n DESC, id) = 1)
+SELECT c.id AS item_id, c.vault_id, c.age AS item_age, u.state AS editor_state, o.id AS owner_id, o.n AS owner_logins,
+       to_json({{'itemTitle': c.title, 'user_email': o.email}})::VARCHAR AS message
+FROM candidates c LEFT JOIN vault_users u ON u.id = c.last_edited_by LEFT JOIN owners o ON o.vault_id = c.vault_id
+WHERE u.state IS DISTINCT FROM 'ACTIVE'
+"""
+
+BIKES_IN_USE = f"""
+WITH trips AS (SELECT started_at, ended_at, member_type FROM ({CLEAN_TRIPS}) WHERE trip_duration_seconds > 0),
+parts AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', started_at), ended_at - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start FROM trips),
+clipped AS (
+  SELECT *, greatest(started_at, hour_start) AS taken, least(ended_at, hour_start + INTERVAL 1 HOUR) AS back FROM parts),
+moves AS (SELECT hour_start, taken AS moment, 1 AS change FROM clipped UNION ALL SELECT hour_start, back, -1 FROM clipped),
+running AS (
+  SELECT hour_start, sum(change) OVER (PARTITION BY hour_start ORDER BY moment, change ROWS UNBOUNDED PRECEDING) AS bikes FROM moves),
+peaks AS (SELECT hour_start, CAST(max(bikes) AS BIGINT) AS peak_bikes FROM running GROUP BY hour_start),
+spent AS (SELECT *, epoch_us(back) - epoch_us(taken) AS micros FROM clipped)
+SELECT hour_start, count(*) FILTER (taken = started_at) AS trips_started, any_value(peak_bikes) AS peak_bikes,
+       CAST(sum(micros) AS DOUBLE) / 3600e6 AS mean_bikes,
+       CAST(coalesce(sum(micros) FILTER (member_type = 'member'), 0) AS DOUBLE) / 3600e6 AS member_bikes,
+       CAST(coalesce(sum(micros) FILTER (member_type = 'casual'), 0) AS DOUBLE) / 3600e6 AS casual_bikes
+FROM spent JOIN peaks USING (hour_start) GROUP BY hour_start
+"""

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.operators import aliases, balance, charts, daily, distributions, flows, monthly, nearby, quality, riders, stations
+from spokes.operators import aliases, balance, campaign, charts, daily, distributions, flows, forecast, in_use, monthly, nearby, quality, riders, stations
 from spokes.operators.sample import sample_rows, trip_sample
 from spokes.plans.trip_tables import cleaned_trips, enriched_trips, raw_trips
 from spokes.plans.trip_tables import stations as station_table
@@ -215,3 +215,19 @@ def locate_dockless_trips(spark: SparkSession, tables_dir: str, out_dir: str | N
 def membership_likelihood(spark: SparkSession, tables_dir: str, since: dt.datetime = CAMPAIGN_START) -> DataFrame:
     """How likely each later trip is a member's; casual trips that score high are worth a campaign."""
     return riders.membership_likelihood(cleaned_trips(spark, tables_dir), since)
+
+
+def bikes_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bikes are out at once in each hour."""
+    return in_use.bikes_in_use(cleaned_trips(spark, tables_dir))
+
+
+def campaign_sites(spark: SparkSession, tables_dir: str, sites: int = 10, reach_m: float = 500.0) -> DataFrame:
+    """The stations where advertisements reach the most casual trips together."""
+    known = nearby.known_stations(raw_trips(spark, tables_dir))
+    return campaign.campaign_sites(cleaned_trips(spark, tables_dir), known, sites, reach_m)
+
+
+def station_ride_forecast(spark: SparkSession, tables_dir: str, since: dt.datetime = CAMPAIGN_START) -> DataFrame:
+    """Trips expected at each station in the twelve months from ``since`` on, beside those that then started."""
+    return forecast.station_ride_forecast(cleaned_trips(spark, tables_dir), since)

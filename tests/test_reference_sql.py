@@ -59,6 +59,8 @@ CASES = {
     "station_aliases": (trip_reports.station_aliases, sql.STATION_ALIASES),
     "daily_bike_balance": (trip_reports.daily_bike_balance, sql.DAILY_BIKE_BALANCE),
     "credential_audit_run": (audit_reports.credential_audit_run, sql.CREDENTIAL_AUDIT_RUN),
+    "hand_over_logins": (audit_reports.hand_over_logins, sql.HAND_OVER_LOGINS),
+    "bikes_in_use": (trip_reports.bikes_in_use, sql.BIKES_IN_USE),
 }
 
 #: Sums of many doubles, added in a different order by each engine.
