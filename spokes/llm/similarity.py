@@ -183,9 +183,10 @@ def ngram_groups(docs: DataFrame, measure: Similarity = Similarity(), text: str
 
     tiles = write_table(_telling_tiles(tiles), f"{work}/telling")
 
-    closest = links(_candidates(tiles, maps, None, measure), "closest")
+    partners = write_table(_partners(tiles, maps, measure), f"{work}/partners")
+    closest = links(partners.select(F.least("set_key", "partner").alias("a"), F.greatest("set_key", "partner").alias("b")).distinct(), "closest")
     roots = connected_components(closest)
-    others = links(_candidates(tiles, maps, roots, measure), "others")
+    others = links(_unconnected(partners.select("tile", "blocks", "set_key").distinct(), maps, roots, measure), "others")
     # the groups found so far are stars already, which leaves less to rewire than their links
     found = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
     roots = connected_components(found.union(others)).select(F.col("node").alias("set_key"), F.col("root").alias("group_key"))
@@ -243,12 +244,12 @@ def _sets(texts: DataFrame, source: DataFrame, measure: Similarity, pack: Callab
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """Whether an odd number of shingles falls on each bit, of which there is about one a shingle.
+    """Whether an odd number of shingles falls on each bit, of which there are 0.75 to 1.5 a shingle.
 
     Shingles that two sets share cancel out, so their bitmaps differ in no
     more bits than the sets do in shingles, however large both are.
     """
-    bits = min(1 << 16, max(256, 1 << (len(hashes) - 1).bit_length()))
+    bits = min(1 << 16, max(64, 1 << (3 * len(hashes) // 4).bit_length()))
     return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
@@ -259,16 +260,20 @@ def _telling_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.join(chosen.select("tile", F.ceil(F.col("n") / TILE_BLOCK).alias("blocks")), "tile")
 
 
-def _candidates(tiles: DataFrame, maps: DataFrame, roots: DataFrame | None, measure: Similarity) -> DataFrame:
-    """Pairs ``(a, b)`` of sets of a tile whose bitmaps allow a link.
+def _partners(tiles: DataFrame, maps: DataFrame, measure: Similarity) -> DataFrame:
+    """``(tile, blocks, set_key, partner)``: the closest partner of each set in each tile where bitmaps allow a link.
 
-    Without ``roots``, each set and its closest partner; with them, every
-    pair that isn't connected yet, from the first tile that both are in. The
-    tiles are then gone through twice, so that only sets with a possible
-    partner carry the list of their tiles.
+    Most sets meet only unlike ones in a tile, and go no further in it.
+    """
+    return _compared(tiles.withColumn("root", F.col("set_key")), maps, measure, _closest, "tile long, blocks long, set_key long, partner long")
+
+
+def _unconnected(tiles: DataFrame, maps: DataFrame, roots: DataFrame, measure: Similarity) -> DataFrame:
+    """Pairs ``(a, b)`` whose bitmaps allow a link and that aren't connected yet, from the first tile that both are in.
+
+    The tiles are gone through twice, so that only sets with such a partner
+    carry the list of their tiles.
     """
-    if roots is None:
-        return _compared(tiles.withColumn("root", F.col("set_key")), maps, measure, _closest, "a long, b long").distinct()
     tiles = tiles.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     apart = tiles.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("tile")
     tiles = tiles.join(apart, "tile")
@@ -279,9 +284,8 @@ def _candidates(tiles: DataFrame, maps: DataFrame, roots: DataFrame | None, meas
     return _compared(tiles, maps, measure, _first_met, "a long, b long")
 
 
-def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Callable[..., tuple[np.ndarray, np.ndarray]], schema: str) -> DataFrame:
+def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Callable[..., tuple[np.ndarray, ...]], schema: str) -> DataFrame:
     """What ``pick`` takes from each tile, given its rows and a matrix of the overlaps that allow a link (else -1)."""
-    columns = [c for c in tiles.columns if c != "blocks"]
     names = [field.split()[0] for field in schema.split(", ")]
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks")
     rows = (tiles.join(maps, "set_key").withColumn("block", block)
@@ -296,9 +300,9 @@ def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Call
             maps = table["packed"].to_pylist()
             found = [pick(table.slice(a, b - a), _overlaps(size[a:b], root[a:b], block[a:b], maps[a:b], measure))
                      for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-            yield _pairs(*(np.concatenate(x) for x in zip(*found, strict=True)), *names)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names)
 
-    return (rows.select("low", "high", *columns, "size", "block", "packed")
+    return (rows.select("low", "high", *tiles.columns, "size", "block", "packed")
             .repartition("tile", "low", "high").sortWithinPartitions("tile", "low", "high").mapInArrow(run, schema))
 
 
@@ -316,9 +320,10 @@ def _overlaps(size, root, block, maps, measure: Similarity) -> np.ndarray:
     return np.where(fits, most / np.maximum(size[:, None], size[None, :]), -1)
 
 
-def _closest(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    a = np.flatnonzero((overlaps >= 0).any(1))
-    return _ordered(integers(rows["set_key"]), a, overlaps[a].argmax(1))
+def _closest(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, ...]:
+    some = np.flatnonzero((overlaps >= 0).any(1))
+    keys = integers(rows["set_key"])
+    return integers(rows["tile"])[some], integers(rows["blocks"])[some], keys[some], keys[overlaps[some].argmax(1)]
 
 
 def _partnered(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -330,10 +335,8 @@ def _first_met(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.nda
     fits = np.triu(overlaps >= 0)
     if fits.any():
         fits &= ~_met_before(rows["earlier"])
-    return _ordered(integers(rows["set_key"]), *np.nonzero(fits))
-
-
-def _ordered(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = integers(rows["set_key"])
+    a, b = np.nonzero(fits)
     return np.minimum(keys[a], keys[b]), np.maximum(keys[a], keys[b])
 
 
