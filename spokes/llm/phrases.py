@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm.arrow import blobs, integers, pieces
+from spokes.llm.columns import free_name
 from spokes.llm.similarity import text_key
 from spokes.llm.words import PLAIN_WORDS, split_words, window_hashes
 from spokes.operators.sizing import broadcast_if_small
@@ -186,10 +187,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, width: int = 10, slack:
         lambda s, m: F.struct((s["n"] + F.greatest(F.lit(0).cast("long"), m["last"] - F.greatest(s["end"], m["first"] - 1))).alias("n"),
                               F.greatest(s["end"], m["last"]).alias("end")),
         lambda s: s["n"])
+    key = free_name(docs, "_text_key")
     found = found.dropDuplicates(["text_key"]).select(
-        F.col("text_key").alias("_text_key"), "n_words", covered.alias("n_hit"),
+        F.col("text_key").alias(key), "n_words", covered.alias("n_hit"),
         F.array_remove(F.array_sort(F.array_distinct(F.col("matches.item"))), "").alias("items"))
     found = write_table(found, f"{work}/found")
     columns = [c for c in docs.columns if c not in ("n_words", "n_hit", "items")]
-    return (docs.select(*(F.col(f"`{c}`") for c in columns)).withColumn("_text_key", text_key("text"))
-            .join(broadcast_if_small(found), "_text_key").drop("_text_key"))
+    return (docs.select(*(F.col(f"`{c}`") for c in columns)).withColumn(key, text_key("text"))
+            .join(broadcast_if_small(found), key).drop(key))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm.arrow import integers, pieces, recurring_rows
+from spokes.llm.columns import free_name
 from spokes.llm.similarity import text_key
 from spokes.llm.words import WRITTEN_WORDS, Words, split_words, window_hashes
 from spokes.session import work_dir
@@ -94,17 +95,17 @@ def cut_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     or ``n_removed`` are replaced.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed")]
-    repeats = repeated_windows(docs, width).withColumnRenamed("text_key", "_text_key")
-    joined = (docs.select(*columns).withColumn("_text_key", text_key("text")).join(repeats, "_text_key", "left")
-              .drop("_text_key").withColumnRenamed("starts", "_starts")
+    key, places = free_name(docs, "_text_key"), free_name(docs, "_starts")
+    repeats = repeated_windows(docs, width).withColumnsRenamed({"text_key": key, "starts": places})
+    joined = (docs.select(*columns).withColumn(key, text_key("text")).join(repeats, key, "left").drop(key)
               .withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}))
-    result = joined.drop("_starts")
+    result = joined.drop(places)
     schema, names = result.schema, result.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = split_words(batch["text"], WRITTEN_WORDS)
-            starts = batch["_starts"]
+            starts = batch[places]
             gone = np.zeros(len(words.hashes) + 1, np.int64)
             lists = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False))
             texts = batch["text"]

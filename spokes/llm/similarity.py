@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm.arrow import group_starts, integers, pieces, recurring_rows, whole_groups
+from spokes.llm.columns import free_name
 from spokes.llm.words import FOLDED_WORDS, mix, split_words, window_hashes
 from spokes.operators.components import connected_components
 from spokes.operators.sizing import broadcast_if_small
@@ -394,13 +395,14 @@ def one_of_each_group(docs: DataFrame, measure: Similarity = Similarity()) -> Da
     Rows without words have no copies and all stay. Of repeated rows, one
     stays. A row with a null id only stays if its group has no other.
     """
-    groups = ngram_groups(docs, measure).where("group_key is not null").withColumnRenamed("text_key", "_key")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "_key")
-    keyed = docs.withColumn("_key", text_key("text"))
-    first = (keyed.select("doc_id", "_key").join(groups, "_key").groupBy("group_key")
-             .agg(F.min(rank).alias("_first"), F.count("*").alias("n")).where("n > 1"))
-    first = checkpointed(groups.join(first, "group_key").select("_key", "_first"))
-    keyed = keyed.join(broadcast_if_small(first), "_key", "left")
-    alone = keyed.where("_first is null")
-    chosen = keyed.where(rank == F.col("_first")).dropDuplicates(["doc_id", "_key"])
+    key, first = free_name(docs, "_key"), free_name(docs, "_first")
+    groups = ngram_groups(docs, measure).where("group_key is not null").withColumnRenamed("text_key", key)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(key).alias("key"))
+    keyed = docs.withColumn(key, text_key("text"))
+    firsts = (keyed.select("doc_id", key).join(groups, key).groupBy("group_key")
+              .agg(F.min(rank).alias(first), F.count("*").alias("n")).where("n > 1"))
+    firsts = checkpointed(groups.join(firsts, "group_key").select(key, first))
+    keyed = keyed.join(broadcast_if_small(firsts), key, "left")
+    alone = keyed.where(F.col(first).isNull())
+    chosen = keyed.where(rank == F.col(first)).dropDuplicates(["doc_id", key])
     return alone.union(chosen).select(*(F.col(f"`{c}`") for c in docs.columns))

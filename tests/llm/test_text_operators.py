@@ -178,6 +178,16 @@ def test_addresses_follow_rules_then_the_exact_list(spark):
     assert [found[i] for i in range(500, 505)] == [(None, "allow"), (None, "allow"), ("example.com/en/", "block"), (None, "allow"), ("com/", "allow")]
 
 
+def test_columns_of_any_name_are_kept(spark, docs):
+    names = ("_key", "__key", "_First", "_text_key", "_starts", "group_key", "starts")
+    named = docs.select("*", *(F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names))
+    items = spark.createDataFrame([(1, "two words")], "item_id long, text string")
+    for out in (one_of_each_group(named), cut_repeats(named), benchmark_matches(named, items)):
+        assert set(named.columns) <= set(out.columns)
+        found = out.collect()
+        assert found and all(r[n] == f"{n}{r.doc_id}" for r in found for n in names)
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
