@@ -2,10 +2,13 @@
 
 Every pair at or over the threshold is found, without comparing all pairs:
 
-1. Sets of similar size share a size band. Two linked sets of a band differ
-   in at most ``d`` shingles, so when each is dealt into more than ``d`` bins
-   by hash, at least one bin is the same in both. A tile is one bin's content
-   within a band; only sets that meet in a tile are compared.
+1. Sets of similar size share a size band, and each is dealt into bins by hash.
+   A shingle that only one of two sets has changes one bin, so a set with more
+   bins of several shingles than it can differ in from a linked one has such a
+   bin in common with it. A tile is one bin's content within a band. The few
+   sets with too few such bins also enter tiles of single shingles, those with
+   the lowest hashes: linked sets have one of them in common. Only sets that
+   meet in a tile are compared, and unlike texts seldom meet.
 2. Within a tile, the bit counts of hashed bitmaps bound the overlap from
    above; pairs that cannot reach the threshold go.
 3. What is left is decided by intersecting the sorted shingle arrays.
@@ -20,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ from spokes.sources.tables import write_table
 #: Sets of a tile compared in one go; larger tiles are dealt into blocks of
 #: this size and every pair of blocks is compared on its own.
 TILE_BLOCK = 1000
-_BINS, _BANDS = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+_BINS, _BANDS, _SINGLE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
 @dataclass(frozen=True)
@@ -56,23 +58,25 @@ class Similarity:
         """Whether ``overlap`` is enough for two sets whose sizes sum to ``sizes``."""
         return 100 * overlap >= self.percent * (sizes - overlap)
 
+    def most_apart(self, sizes: np.ndarray) -> np.ndarray:
+        """How many shingles sets of these sizes and a linked one can differ in."""
+        return 100 * sizes // self.percent - sizes
+
     def bands(self) -> np.ndarray:
-        """Rows of (smallest size, largest size, bins, spare bins), up to 2**31 shingles.
+        """Rows of (smallest size, largest size, bins), up to 2**31 shingles.
 
-        ``spare`` more bins than the sets can differ in are used, so that sets
-        with no more than that many thin bins, of one shingle or none, also
-        share one that isn't thin. Thin bins say little: many unlike texts
-        with one common passage would meet there.
+        There are as few bins as give nearly every set more bins of several
+        shingles than it can differ in from a linked one.
         """
         low, rows = 1, []
         while low < 1 << 31:
             high = max(low, int(low * max(1.5, 105 / self.percent)))
-            if not rows:  # sets so small that linked ones are equal
-                high = max(1, (100 + self.percent - 1) // (2 * max(1, 100 - self.percent)))
-            bins = 2 * high * (100 - self.percent) // (100 + self.percent) + 1
-            thin = bins * exp(-low / bins) * (1 + low / bins)
-            spare = ceil(thin + 3 * sqrt(thin)) if high > 20 else 0
-            rows.append((low, high, bins + spare, spare))
+            bins = np.unique(np.geomspace(high / 32 + 1, 2 * high, 100).astype(np.int64))
+            sizes = np.array([[low * self.percent // 100], [high]])
+            each = sizes / bins
+            several = bins * (1 - np.exp(-each) * (1 + each))
+            room = (several - np.sqrt(bins) - self.most_apart(sizes)).min(0)  # three times the usual deviation and more
+            rows.append((low, high, bins[np.argmax(room >= min(0, room.max()))]))
             low = high + 1
         return np.array(rows)
 
@@ -121,45 +125,52 @@ def shingles(texts: pa.Array, width: int) -> Shingles:
     return Shingles(kept[new], np.append(0, np.cumsum(new))[bounds])
 
 
-def tile_keys(sets: Shingles, bands: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def tile_keys(sets: Shingles, bands: np.ndarray, measure: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The tiles of each set, as (set number, tile key) arrays.
 
     A set enters its own band and, if a larger linked set could be in it, the next.
     """
     sizes = sets.sizes
     own = np.searchsorted(bands[:, 1], sizes)
-    found = [_band_tiles(sets, np.flatnonzero(sizes), own, bands)]
     above = np.minimum(own + 1, len(bands) - 1)
-    reaching = np.flatnonzero((sizes > 0) & (100 * sizes >= percent * bands[above, 0]))
-    found.append(_band_tiles(sets, reaching, above, bands))
+    reaching = np.flatnonzero((sizes > 0) & (100 * sizes >= measure.percent * bands[above, 0]))
+    found, unsure = [], np.zeros(len(sizes), bool)
+    for chosen, band in ((np.flatnonzero(sizes), own), (reaching, above)):
+        found.append(_band_tiles(sets, chosen, band, bands))
+        entered = np.bincount(found[-1][0], minlength=len(sizes))
+        unsure[chosen] |= entered[chosen] <= measure.most_apart(sizes[chosen])
+    found.append(_single_tiles(sets, np.flatnonzero(unsure), measure))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _first_of(sets: Shingles, chosen: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest ``counts`` shingles of each chosen set, and where each set's begin."""
+    first = np.cumsum(counts) - counts
+    return sets.hashes[np.repeat(sets.bounds[chosen] - first, counts) + np.arange(counts.sum())], first
+
+
 def _band_tiles(sets: Shingles, chosen: np.ndarray, band: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A tile for each bin with several shingles."""
     if not len(chosen):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     sizes = sets.sizes[chosen]
-    first = np.cumsum(sizes) - sizes
-    hashes = sets.hashes[np.repeat(sets.bounds[chosen] - first, sizes) + np.arange(sizes.sum())]
-    bins, spare = bands[band[chosen], 2], bands[band[chosen], 3]
+    hashes, first = _first_of(sets, chosen, sizes)
     # sorted hashes fall into bins in order, so each bin is one run
-    at = ((hashes >> np.uint64(32)) * np.repeat(bins, sizes).astype(np.uint64)) >> np.uint64(32)
+    at = ((hashes >> np.uint64(32)) * np.repeat(bands[band[chosen], 2], sizes).astype(np.uint64)) >> np.uint64(32)
     new = np.ones(len(at), bool)
     new[1:] = at[1:] != at[:-1]
     new[first] = True
     starts = np.flatnonzero(new)
-    owner = np.searchsorted(first, starts, "right") - 1
-    content, number = np.add.reduceat(mix(hashes), starts), at[starts]
     several = np.diff(np.append(starts, len(at))) > 1
-    thin = bins - np.bincount(owner[several], minlength=len(chosen)) > spare  # such sets use all their bins
-    for i in np.flatnonzero(thin):
-        empty = np.setdiff1d(np.arange(bins[i]), number[slice(*np.searchsorted(owner[:len(starts)], [i, i + 1]))]).astype(np.uint64)
-        owner = np.append(owner, np.full(len(empty), i))
-        number, content = np.append(number, empty), np.append(content, np.zeros(len(empty), np.uint64))
-    kept = np.append(several, np.ones(len(owner) - len(several), bool)) | thin[owner]
-    owner, number, content = owner[kept], number[kept], content[kept]
-    tiles = mix(content + number * _BINS + band[chosen[owner]].astype(np.uint64) * _BANDS)
-    return chosen[owner], tiles
+    owner = chosen[np.searchsorted(first, starts[several], "right") - 1]
+    content, number = np.add.reduceat(mix(hashes), starts)[several], at[starts[several]]
+    return owner, mix(content + number * _BINS + band[owner].astype(np.uint64) * _BANDS)
+
+
+def _single_tiles(sets: Shingles, chosen: np.ndarray, measure: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """A tile for each of the lowest shingles, one more than a linked set can lack."""
+    counts = sets.sizes[chosen] * (100 - measure.percent) // 100 + 1
+    return np.repeat(chosen, counts), mix(_first_of(sets, chosen, counts)[0] + _SINGLE)
 
 
 def ngram_groups(docs: DataFrame, measure: Similarity = Similarity(), text: str = "text") -> DataFrame:
@@ -220,7 +231,7 @@ def _shared_tiles(texts: DataFrame, measure: Similarity) -> DataFrame:
             keys = sets.keys()
             once = np.zeros(len(keys), bool)
             once[np.unique(keys, return_index=True)[1]] = True
-            owner, tile = tile_keys(sets, bands, measure.percent)
+            owner, tile = tile_keys(sets, bands, measure)
             kept = once[owner]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tile[kept].view(np.int64)), pa.array(keys[owner[kept]].view(np.int64))], ["tile", "set_key"])
@@ -309,16 +320,30 @@ def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Call
 
 def _overlaps(size, root, block, maps, measure: Similarity) -> np.ndarray:
     """The most that each two sets of a tile can share, by the larger size; -1 where that is too little or they are connected."""
+    shared = _shared_bits(maps)
+    full, out = shared.diagonal(), np.empty(shared.shape, np.float32)
+    for at in range(0, len(size), 200):  # a strip at a time, as a large tile would take many matrices of its size
+        some = slice(at, at + 200)
+        both, larger = size[some, None] + size, np.maximum(size[some, None], size)
+        # every bit in which two bitmaps differ is a shingle that one of the sets lacks
+        differing = full[some, None] + full - 2 * shared[some]
+        most = np.minimum((both - differing) / 2, np.minimum(size[some, None], size))
+        fits = measure.reached(most, both) & (root[some, None] != root)
+        if block.min() != block.max():
+            fits &= block[some, None] != block
+        out[some] = np.where(fits, most / larger, -1)
+    return out
+
+
+def _shared_bits(maps: list[bytes]) -> np.ndarray:
+    """How many bits each two bitmaps both have, once folded to the shortest."""
     shortest = min(map(len, maps))
-    bits = np.stack([np.unpackbits(np.bitwise_xor.reduce(np.frombuffer(m, np.uint8).reshape(-1, shortest), 0)) for m in maps]).astype(np.float32)
-    full, both = bits.sum(1), size[:, None] + size[None, :]
-    # every bit in which two bitmaps differ is a shingle that one of the sets lacks
-    differing = full[:, None] + full[None, :] - 2 * (bits @ bits.T)
-    most = np.minimum((both - differing) / 2, np.minimum(size[:, None], size[None, :]))
-    fits = measure.reached(most, both) & (root[:, None] != root[None, :])
-    if block.min() != block.max():
-        fits &= block[:, None] != block[None, :]
-    return np.where(fits, most / np.maximum(size[:, None], size[None, :]), -1)
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint8).reshape(-1, shortest), 0) for m in maps])
+    shared = np.zeros((len(maps), len(maps)), np.float32)
+    for at in range(0, shortest, 256):
+        bits = np.unpackbits(folded[:, at:at + 256], axis=1).astype(np.float32)
+        shared += bits @ bits.T
+    return shared
 
 
 def _closest(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, ...]:

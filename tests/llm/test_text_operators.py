@@ -19,7 +19,7 @@ from spokes.llm.pieces import coder, encoded
 from spokes.llm.phrases import Phrases, benchmark_matches, build_index, search
 from spokes.llm.quality import judged
 from spokes.llm.repeats import cut_repeats
-from spokes.llm.similarity import Similarity, one_of_each_group, similar_documents
+from spokes.llm.similarity import Shingles, Similarity, one_of_each_group, similar_documents, tile_keys
 from spokes.llm.tokens import TokenFile, length_histogram, read_token_files, write_token_files
 from spokes.llm.warc import read_archives, write_archives
 
@@ -75,6 +75,22 @@ def test_many_near_copies_and_repeated_rows_form_one_group(spark):
     assert [(r.doc_id, r.group_key) for r in left] == [(1, 7)]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_only_sets_that_may_be_linked_meet_in_tiles(percent):
+    pick, measure, sets = np.random.default_rng(percent), Similarity(5, percent), []
+    for size in np.geomspace(1, 3000, 600).astype(int):  # each set is followed by one that is just similar enough
+        base = pick.integers(0, 1 << 63, size, np.uint64)
+        more = pick.integers(0, 1 << 63, 100 * size // percent - size, np.uint64)
+        sets += [np.sort(base << np.uint64(1)), np.sort(np.append(base, more) << np.uint64(1))]
+    owner, tile = tile_keys(Shingles(np.concatenate(sets), np.append(0, np.cumsum([len(x) for x in sets]))), measure.bands(), measure)
+    members = {}
+    for i, key in zip(owner.tolist(), tile.tolist(), strict=True):
+        members.setdefault(key, set()).add(i // 2)
+    assert all(len(m) == 1 for m in members.values())
+    held = [set(tile[owner == i].tolist()) for i in range(len(sets))]
+    assert all(a & b for a, b in zip(held[::2], held[1::2], strict=True))
+
+
 def test_cut_repeats_equals_counting_every_window(docs):
     width, split = 35, {i: words(t) for i, t, _ in rows()}
     windows = Counter(tuple(w[k:k + width]) for w in split.values() for k in range(len(w) - width + 1))
