@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from spokes.operators import balance
 from spokes.operators.aliases import station_aliases
 from spokes.operators.audit import vault_summary
 from spokes.operators.balance import daily_bike_balance
@@ -72,6 +73,17 @@ def test_bikes_needed_equal_a_simulation(spark):
     assert {tuple(r)[:2]: tuple(r)[2:] for r in daily_bike_balance(frame).collect()} == expected
 
 
+def test_bike_balance_takes_more_tasks_for_more_trips(spark, monkeypatch):
+    at = F.timestamp_seconds(F.col("id") * 600).cast("timestamp_ntz")
+    trips = spark.range(1000).select(F.lit("a").alias("start_station_name"), at.alias("started_at"), F.lit("b").alias("end_station_name"),
+                                     at.alias("ended_at"), F.lit(1).alias("trip_duration_seconds"))
+    whole = daily_bike_balance(trips)
+    monkeypatch.setattr(balance, "TRIPS_PER_TASK", 50)
+    dealt = daily_bike_balance(trips)
+    assert (whole.rdd.getNumPartitions(), dealt.rdd.getNumPartitions()) == (1, 21)
+    assert sorted(whole.collect()) == sorted(dealt.collect())
+
+
 def metres(a: tuple, b: tuple) -> float:
     (p, q), (r, s) = (tuple(map(math.radians, x)) for x in (a, b))
     h = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
