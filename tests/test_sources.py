@@ -215,3 +215,23 @@ def test_vault_and_user_listings_as_arrays_and_json_lines(spark):
     _write(folder, "broken.json", '[{"id": "v1", "name": ')
     with pytest.raises(Exception):
         read_vaults(spark, os.path.join(folder, "broken.json")).collect()
+
+
+def test_arrays_with_an_object_on_each_line_are_read_by_several_tasks(spark):
+    # Made-up vault listings.
+    folder, vaults = _scratch(), [{"id": f"v{i}", "name": 'a, ] [ { "b"\n' + "x" * 500} for i in range(400)]
+    lines = ",\n".join(json.dumps(v) for v in vaults)
+    layouts = {"lines": f"[{lines}]", "own": f"[\n{lines}\n]\n", "leading": "[" + lines.replace("},\n", "}\n,") + "\n]",
+               "one": json.dumps(vaults), "pretty": json.dumps(vaults, indent=2)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        for name, text in layouts.items():
+            got = read_vaults(spark, _write(folder, f"{name}.json", text))
+            assert sorted((r.id, r.name) for r in got.collect()) == sorted((v["id"], v["name"]) for v in vaults)
+            assert (got.rdd.getNumPartitions() > 4) == (name != "pretty")
+        for name, text in {"cut": f"[{lines},", "open": f"[{lines}", "no_comma": "[" + lines.replace("},\n", "}\n", 1) + "]"}.items():
+            with pytest.raises(Exception, match="(?i)malformed"):
+                read_vaults(spark, _write(folder, f"{name}.json", text)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
