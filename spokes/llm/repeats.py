@@ -42,12 +42,17 @@ def anchor_places(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.
     return starts, best[starts], hashes
 
 
+def first_two(*keys: np.ndarray) -> np.ndarray:
+    """The rows, in order, that have the same keys as at most one row before them."""
+    order = np.lexsort(keys)
+    third = np.logical_and.reduce([key[order[2:]] == key[order[:-2]] for key in keys])
+    return np.sort(np.delete(order, np.flatnonzero(third) + 2))
+
+
 def _two_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Up to two rows of each text: two copies already make all of it repeat."""
-    keys = integers(batch["text_key"])
-    order = np.argsort(keys, kind="stable")
-    third = keys[order[2:]] == keys[order[:-2]]
-    return batch.take(pa.array(np.sort(np.delete(order, np.flatnonzero(third) + 2)))) if third.any() else batch
+    kept = first_two(integers(batch["text_key"]))
+    return batch.take(pa.array(kept)) if len(kept) < batch.num_rows else batch
 
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -63,8 +68,9 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             words = split_words(batch["text"], WRITTEN_WORDS)
             _, chosen, hashes = anchor_places(words, width)
             place = np.unique(chosen)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[place].view(np.int64)), pa.array(integers(batch["text_key"])[words.owners[place]])], ["anchor", "text_key"])
+            found, key = hashes[place].view(np.int64), integers(batch["text_key"])[words.owners[place]]
+            kept = first_two(found, key)  # a phrase that one text has very often is known to recur from two places
+            yield pa.RecordBatch.from_arrays([pa.array(found[kept]), pa.array(key[kept])], ["anchor", "text_key"])
 
     seeds = recurring_rows(texts.mapInArrow(anchors, "anchor long, text_key long"), "anchor")
     seeds = write_table(seeds.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")), f"{work}/seeds")

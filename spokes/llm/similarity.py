@@ -11,12 +11,14 @@ Every pair at or over the threshold is found, without comparing all pairs:
    meet in a tile are compared, and unlike texts seldom meet.
 2. Within a tile, the bit counts of hashed bitmaps bound the overlap from
    above; pairs that cannot reach the threshold go.
-3. What is left is decided by intersecting the sorted shingle arrays.
+3. What is left is decided by counting the shingles that two sets share.
 
 Links are first sought between each set and its closest partner. Sets found
 connected that way are not compared with each other again, so a group of many
 near copies costs about one comparison for each copy and not for each pair.
-Equal sets are one node throughout.
+Other sets are counted within their tile, which passes on only as many links
+as it takes to connect them: no list of pairs is made, however many sets are
+just under the threshold. Equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ from spokes.sources.tables import write_table
 #: Sets of a tile compared in one go; larger tiles are dealt into blocks of
 #: this size and every pair of blocks is compared on its own.
 TILE_BLOCK = 1000
+#: Shingles of the sets of such a block, where whole sets are compared.
+BLOCK_SHINGLES = 4 << 20
 _BINS, _BANDS, _SINGLE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -188,17 +192,17 @@ def ngram_groups(docs: DataFrame, measure: Similarity = Similarity(), text: str
     source = write_table(source, f"{work}/source")
     maps = write_table(_sets(texts, source, measure, bitmap), f"{work}/bitmaps")
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = write_table(pairs, f"{work}/{name}-pairs")
-        members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        return write_table(_links(pairs, _sets(texts, checkpointed(source.join(members, "set_key")), measure, np.ndarray.tobytes), measure), f"{work}/{name}")
+    def whole(members: DataFrame) -> DataFrame:
+        return _sets(texts, checkpointed(source.join(members.select("set_key").distinct(), "set_key")), measure, np.ndarray.tobytes)
 
     tiles = write_table(_telling_tiles(tiles), f"{work}/telling")
 
     partners = write_table(_partners(tiles, maps, measure), f"{work}/partners")
-    closest = links(partners.select(F.least("set_key", "partner").alias("a"), F.greatest("set_key", "partner").alias("b")).distinct(), "closest")
+    pairs = write_table(partners.select(F.least("set_key", "partner").alias("a"), F.greatest("set_key", "partner").alias("b")).distinct(), f"{work}/pairs")
+    closest = write_table(_links(pairs, whole(pairs.select(F.explode(F.array("a", "b")).alias("set_key"))), measure), f"{work}/closest")
     roots = connected_components(closest)
-    others = links(_unconnected(partners.select("tile", "blocks", "set_key").distinct(), maps, roots, measure), "others")
+    apart = write_table(_unconnected(partners.select("tile", "blocks", "set_key").distinct(), maps, roots, measure), f"{work}/apart")
+    others = write_table(_compared(apart, whole(apart), measure, connecting_links, "a long, b long", shared_shingles), f"{work}/others")
     # the groups found so far are stars already, which leaves less to rewire than their links
     found = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
     roots = connected_components(found.union(others)).select(F.col("node").alias("set_key"), F.col("root").alias("group_key"))
@@ -281,26 +285,25 @@ def _partners(tiles: DataFrame, maps: DataFrame, measure: Similarity) -> DataFra
 
 
 def _unconnected(tiles: DataFrame, maps: DataFrame, roots: DataFrame, measure: Similarity) -> DataFrame:
-    """Pairs ``(a, b)`` whose bitmaps allow a link and that aren't connected yet, from the first tile that both are in.
-
-    The tiles are gone through twice, so that only sets with such a partner
-    carry the list of their tiles.
-    """
+    """The rows of ``tiles`` whose set meets one there that it isn't connected with, but that bitmaps allow a link with."""
     tiles = tiles.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     apart = tiles.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("tile")
-    tiles = tiles.join(apart, "tile")
-    partnered = checkpointed(_compared(tiles, maps, measure, _partnered, "tile long, set_key long").distinct())
-    lists = partnered.groupBy("set_key").agg(F.collect_list("tile").alias("earlier"))
-    tiles = tiles.join(partnered, ["tile", "set_key"]).join(lists, "set_key")
-    tiles = tiles.withColumn("earlier", F.filter("earlier", lambda t: t < F.col("tile")))
-    return _compared(tiles, maps, measure, _first_met, "a long, b long")
+    schema = "tile long, set_key long, root long, size long"
+    partnered = checkpointed(_compared(tiles.join(apart, "tile"), maps, measure, _partnered, schema).distinct())
+    blocks = F.ceil(F.greatest(F.count("*") / TILE_BLOCK, F.sum("size") / BLOCK_SHINGLES))
+    return partnered.drop("size").join(partnered.groupBy("tile").agg(blocks.alias("blocks")), "tile")
 
 
-def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Callable[..., tuple[np.ndarray, ...]], schema: str) -> DataFrame:
-    """What ``pick`` takes from each tile, given its rows and a matrix of the overlaps that allow a link (else -1)."""
+def _compared(tiles: DataFrame, sets: DataFrame, measure: Similarity, pick: Callable[..., tuple[np.ndarray, ...]], schema: str,
+              common: Callable[[list[bytes]], np.ndarray] | None = None) -> DataFrame:
+    """What ``pick`` takes from each tile, given its rows and a matrix of the overlaps that allow a link (else -1).
+
+    ``common`` counts what each two packed sets have in common: by default, the bits of their bitmaps.
+    """
+    common = common or _shared_bits
     names = [field.split()[0] for field in schema.split(", ")]
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks")
-    rows = (tiles.join(maps, "set_key").withColumn("block", block)
+    rows = (tiles.join(sets, "set_key").withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
 
@@ -309,8 +312,8 @@ def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Call
             starts = group_starts(table, ["tile", "low", "high"])
             ends = np.append(starts[1:], table.num_rows)
             size, root, block = (integers(table[c]) for c in ("size", "root", "block"))
-            maps = table["packed"].to_pylist()
-            found = [pick(table.slice(a, b - a), _overlaps(size[a:b], root[a:b], block[a:b], maps[a:b], measure))
+            packed = table["packed"].to_pylist()
+            found = [pick(table.slice(a, b - a), _overlaps(size[a:b], root[a:b], block[a:b], common(packed[a:b]), measure))
                      for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names)
 
@@ -318,14 +321,13 @@ def _compared(tiles: DataFrame, maps: DataFrame, measure: Similarity, pick: Call
             .repartition("tile", "low", "high").sortWithinPartitions("tile", "low", "high").mapInArrow(run, schema))
 
 
-def _overlaps(size, root, block, maps, measure: Similarity) -> np.ndarray:
+def _overlaps(size, root, block, shared: np.ndarray, measure: Similarity) -> np.ndarray:
     """The most that each two sets of a tile can share, by the larger size; -1 where that is too little or they are connected."""
-    shared = _shared_bits(maps)
     full, out = shared.diagonal(), np.empty(shared.shape, np.float32)
     for at in range(0, len(size), 200):  # a strip at a time, as a large tile would take many matrices of its size
         some = slice(at, at + 200)
         both, larger = size[some, None] + size, np.maximum(size[some, None], size)
-        # every bit in which two bitmaps differ is a shingle that one of the sets lacks
+        # every bit in which two bitmaps differ is a shingle that one of the sets lacks; of whole sets, all such shingles are known
         differing = full[some, None] + full - 2 * shared[some]
         most = np.minimum((both - differing) / 2, np.minimum(size[some, None], size))
         fits = measure.reached(most, both) & (root[some, None] != root)
@@ -352,35 +354,46 @@ def _closest(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, ...]:
     return integers(rows["tile"])[some], integers(rows["blocks"])[some], keys[some], keys[overlaps[some].argmax(1)]
 
 
-def _partnered(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _partnered(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, ...]:
     some = (overlaps >= 0).any(1)
-    return integers(rows["tile"])[some], integers(rows["set_key"])[some]
-
-
-def _first_met(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    fits = np.triu(overlaps >= 0)
-    if fits.any():
-        fits &= ~_met_before(rows["earlier"])
-    keys = integers(rows["set_key"])
-    a, b = np.nonzero(fits)
-    return np.minimum(keys[a], keys[b]), np.maximum(keys[a], keys[b])
-
-
-def _met_before(earlier: pa.ChunkedArray) -> np.ndarray:
-    """Which pairs of sets have one of their lists' tiles in common."""
-    sizes = np.fromiter((n for part in earlier.chunks for n in part.value_lengths().to_pylist()), np.int64, len(earlier))
-    tiles = np.concatenate([np.zeros(0, np.int64), *(part.flatten().to_numpy(zero_copy_only=False) for part in earlier.chunks)])
-    _, number, count = np.unique(tiles, return_inverse=True, return_counts=True)
-    owner, shared = np.repeat(np.arange(len(sizes)), sizes), count > 1
-    column = (np.cumsum(shared) - 1)[number]
-    owner, column = owner[shared[number]], column[shared[number]]
-    met = np.zeros((len(sizes), len(sizes)), bool)
-    for at in range(0, int(shared.sum()), 4096):
-        some = (column >= at) & (column < at + 4096)
-        held = np.zeros((len(sizes), 4096), np.float32)
-        held[owner[some], column[some] - at] = 1
-        met |= held @ held.T > 0
-    return met
+    return tuple(integers(rows[c])[some] for c in ("tile", "set_key", "root", "size"))
+
+
+def connecting_links(rows: pa.Table, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same sets as all links of the tile do, fewer than it has sets."""
+    linked, keys = overlaps >= 0, integers(rows["set_key"])
+    left, a, b = linked.any(1), [], []
+    for first in np.flatnonzero(left).tolist():
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(linked[at] & left)
+            left[new] = False
+            reached += new.tolist()
+            a.append(np.full(len(new), at))
+            b.append(new)
+    none = np.zeros(0, np.int64)
+    return keys[np.concatenate([none, *a])], keys[np.concatenate([none, *b])]
+
+
+def shared_shingles(packed: list[bytes]) -> np.ndarray:
+    """How many shingles each two sets have in common."""
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 8
+    hashes = np.frombuffer(b"".join(packed), np.uint64)
+    order = np.argsort(hashes)
+    owner, hashes = np.repeat(np.arange(len(sizes)), sizes)[order], hashes[order]
+    same = hashes[1:] == hashes[:-1]
+    several = np.append(False, same) | np.append(same, False)
+    owner, column = owner[several], np.cumsum(np.append(True, ~same)[several]) - 1
+    shared = np.zeros((len(sizes), len(sizes)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, (at, at + 4096))
+        held = np.zeros((len(sizes), min(4096, int(column[b - 1]) - at + 1)), np.float32)
+        held[owner[a:b], column[a:b] - at] = 1
+        shared += held @ held.T
+    np.fill_diagonal(shared, sizes)
+    return shared
 
 
 def _links(pairs: DataFrame, sets: DataFrame, measure: Similarity) -> DataFrame:
