@@ -1,9 +1,9 @@
 """Aligns the tokens that a byte-level BPE tokenizer (A) and a SentencePiece model (B) make of the same texts.
 
-Both encode whole texts. Tokens of both sides that begin with a space at the
-same byte cut a text into windows of a word or two. Texts repeat their words,
-so each different window, told by its token ids, is aligned once: bytes where
-both sides end a token cut it into groups, and tokens of a group are linked.
+No token of either side reaches over a single space, so such spaces cut a text
+into windows, mostly of one word. Texts repeat their words, so each different
+window of a block is encoded and aligned once: bytes where both sides end a
+token cut it into groups, and tokens of a group are linked.
 
 Texts are handled in blocks of some megabytes. A block is stored as its
 different windows and the number of the window at each place, and it passes
@@ -14,8 +14,11 @@ broadcast holds the pairs of the whole corpus.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +29,23 @@ from pyspark.sql import functions as F
 from spokes.llm.arrow import integers, pieces
 from spokes.llm.byte_pairs import byte_coder
 from spokes.llm.pieces import coder
-from spokes.llm.words import text_bytes
 from spokes.session import work_dir
 from spokes.sources.tables import write_table
 
 #: A block ends after so many bytes of text.
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
+#: Windows encoded at a time, as lists of ids take many times the memory of arrays.
+ENCODED_WINDOWS = 1 << 14
+#: A space between two other characters than white space. Both sides encode what is before and after it on their own.
+SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 
 
 @dataclass
 class Tokens:
-    """The tokens that one side makes of a batch of texts."""
+    """The tokens that one side makes of many windows."""
 
     ids: np.ndarray
-    bounds: np.ndarray  #: tokens of text i are ``bounds[i]:bounds[i + 1]``
-    spelled: np.ndarray  #: the bytes of each id
+    sizes: np.ndarray  #: tokens of each window
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -48,58 +53,35 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def tokens(texts: pa.Array, byte_tokenizer: str, piece_model: str) -> tuple[Tokens, Tokens]:
-    """The tokens of both sides for a space and each text; none where null, empty, or spelled differently by a side."""
+def tokens(windows: list[str], byte_tokenizer: str, piece_model: str) -> tuple[Tokens, Tokens]:
+    """The tokens of both sides for a space and each window; none where a side spells it differently."""
     first, second = byte_coder(byte_tokenizer), coder(piece_model)
-    given = [text or "" for text in texts.to_pylist()]
-    ids = first.encode((" " + text if text else "" for text in given), special=False)
-    a = Tokens(np.frombuffer(b"".join(ids), "<u4").astype(np.int64), np.append(0, np.cumsum([len(i) // 4 for i in ids])), first.bytes)
-    found = second.encode(pa.array(given, pa.string()))
-    b = Tokens(found.values.to_numpy().astype(np.int64), found.offsets.to_numpy().astype(np.int64), second.bytes)
-    data, bounds = text_bytes(pa.array([" " + text if text else "" for text in given], pa.string()))
-    same = _spells(b, data, bounds)  # every byte is in the vocabulary of side A, so that its tokens always spell the text
-    return _only(a, same), _only(b, same)
-
-
-def _spells(side: Tokens, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Which texts the bytes of their tokens are equal to."""
-    pieces = side.spelled[side.ids].tolist()
-    if b"".join(pieces) == data.tobytes() and np.array_equal(_ends(side)[side.bounds], bounds):
-        return np.ones(len(bounds) - 1, bool)
-    return np.array([b"".join(pieces[i:j]) == data[k:m].tobytes()
-                     for i, j, k, m in zip(side.bounds[:-1], side.bounds[1:], bounds[:-1], bounds[1:], strict=True)], bool)
-
-
-def _ends(side: Tokens) -> np.ndarray:
-    """The byte before each token of the batch, and the last."""
-    sizes = np.fromiter(map(len, side.spelled), np.int64, len(side.spelled))
-    return np.append(0, np.cumsum(sizes[side.ids]))
-
-
-def _only(side: Tokens, texts: np.ndarray) -> Tokens:
-    sizes = np.diff(side.bounds) * texts
-    return Tokens(side.ids[np.repeat(texts, np.diff(side.bounds))], np.append(0, np.cumsum(sizes)), side.spelled)
-
-
-def window_starts(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where windows begin among the tokens of each side, with the last end, and the first window of each text."""
-    marked = []
-    ends = _ends(a), _ends(b)
-    for side, end in zip((a, b), ends, strict=True):
-        spaced = np.fromiter((s[:1] == b" " for s in side.spelled), bool, len(side.spelled))[side.ids]
-        spaced[side.bounds[:-1][np.diff(side.bounds) > 0]] = True
-        marked.append(np.flatnonzero(spaced))
-    at_a, at_b = ends[0][marked[0]], ends[1][marked[1]]
-    _, i, j = np.intersect1d(at_a, at_b, assume_unique=True, return_indices=True)
-    texts = np.searchsorted(at_a[i], ends[0][a.bounds])
-    return np.append(marked[0][i], len(a.ids)), np.append(marked[1][j], len(b.ids)), texts
+    sides: tuple[list, list] = [_tokens([])], [_tokens([])]
+    for at in range(0, len(windows), ENCODED_WINDOWS):
+        some = windows[at:at + ENCODED_WINDOWS]
+        found = second.model.encode(some, num_threads=1)
+        # every byte is in the vocabulary of side A, so that its tokens always spell the window
+        same = [b"".join(second.bytes[i] for i in ids) == f" {window}".encode() for ids, window in zip(found, some, strict=True)]
+        sides[0].append(_tokens([first.model.encode_ordinary(f" {window}") if s else [] for window, s in zip(some, same, strict=True)]))
+        sides[1].append(_tokens([ids if s else [] for ids, s in zip(found, same, strict=True)]))
+    return tuple(Tokens(np.concatenate([t.ids for t in side]), np.concatenate([t.sizes for t in side])) for side in sides)
+
+
+def _tokens(ids: list[list[int]]) -> Tokens:
+    return Tokens(np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids)))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; faster than ``np.unique`` where most are different."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
 
 
 class Windows(dict):
-    """Numbers windows, told by the ids of both sides, in the order in which they are first asked for."""
+    """Numbers windows in the order in which they are first asked for."""
 
-    def __missing__(self, ids: tuple[bytes, bytes]) -> int:
-        number = self[ids] = len(self)
+    def __missing__(self, text: str) -> int:
+        number = self[text] = len(self)
         return number
 
 
@@ -109,29 +91,32 @@ class Block:
     def __init__(self) -> None:
         self.windows = Windows()
         self.documents: list = []
-        self.sizes: list[np.ndarray] = []
-        self.numbers: list[np.ndarray] = []
-
-    def add(self, documents: pa.Array, a: Tokens, b: Tokens) -> None:
-        at_a, at_b, texts = window_starts(a, b)
-        x, y = a.ids.astype("<u4").tobytes(), b.ids.astype("<u4").tobytes()
-        i, j = (4 * at_a).tolist(), (4 * at_b).tolist()
-        found = [self.windows[x[p:q], y[r:s]] for p, q, r, s in zip(i[:-1], i[1:], j[:-1], j[1:], strict=True)]
+        self.sizes: list[int] = []
+        self.numbers = array("I")
+
+    def add(self, documents: pa.Array, texts: pa.Array) -> None:
         self.documents += documents.to_pylist()
-        self.sizes.append(np.diff(texts))
-        self.numbers.append(np.array(found, "<u4"))
-
-    def batch(self, number: int, lengths: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-        """The block as one row, with the pairs linked in it and how many of its documents hold each."""
-        sizes, numbers = np.concatenate(self.sizes), np.concatenate(self.numbers)
-        lists = [(b"".join(side), np.fromiter(map(len, side), "<u4", len(side)) // 4) for side in (zip(*self.windows, strict=True) if self.windows else ((), ()))]
-        links = Links.between(*((np.frombuffer(ids, "<u4").astype(np.int64), n.astype(np.int64)) for ids, n in lists), lengths)
+        for text in texts.to_pylist():
+            found = SINGLE_SPACE.split(text) if text else []
+            self.sizes.append(len(found))
+            self.numbers.extend(map(self.windows.__getitem__, found))
+
+    def batch(self, number: int, a: Tokens, b: Tokens, lengths: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+        """The block as one row, with the pairs linked in it and how many of its documents hold each.
+
+        ``a`` and ``b`` are the tokens of the windows. A text with a window that has none has no tokens either.
+        """
+        sizes, numbers = np.array(self.sizes, np.int64), np.frombuffer(self.numbers, np.uint32).astype(np.int64)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        spelled = np.bincount(owner, a.sizes[numbers] == 0, len(sizes)) == 0
+        numbers, owner, sizes = numbers[spelled[owner]], owner[spelled[owner]], sizes * spelled
+        links = Links.between((a.ids, a.sizes), (b.ids, b.sizes), lengths)
         pairs, place = np.unique(links.pairs, return_inverse=True)
         # a document counts once for a pair, so first its different windows, then their different pairs
-        owner, window = np.divmod(np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(self.windows) + numbers), max(1, len(self.windows)))
+        owner, window = np.divmod(distinct(owner * len(self.windows) + numbers), max(1, len(self.windows)))
         count = np.diff(links.bounds)[window]
-        held = np.unique(np.repeat(owner, count) * len(pairs) + place[ranges(links.bounds[window], count)]) % max(1, len(pairs))
-        row = [number, self.documents, sizes.tolist(), _pack(numbers), _pack(lists[0][1]), _pack(lists[0][0]), _pack(lists[1][1]), _pack(lists[1][0]),
+        held = distinct(np.repeat(owner, count) * len(pairs) + place[ranges(links.bounds[window], count)]) % max(1, len(pairs))
+        row = [number, self.documents, sizes.tolist(), *(_pack(x.astype("<u4")) for x in (numbers, a.sizes, a.ids, b.sizes, b.ids)),
                _pack(pairs), _pack(np.bincount(held, minlength=len(pairs)))]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _BLOCK_TYPES.values(), strict=True)], list(_BLOCK_TYPES))
 
@@ -141,8 +126,8 @@ _BLOCK_TYPES = {"block": pa.int64(), "documents": pa.list_(pa.int64()), "sizes":
 _BLOCK_SCHEMA = "block long, documents array<long>, sizes array<long>, " + ", ".join(f"{c} binary" for c in list(_BLOCK_TYPES)[3:])
 
 
-def _pack(values: np.ndarray | bytes) -> bytes:
-    data = values if isinstance(values, bytes) else values.tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    data = values.tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
@@ -207,15 +192,18 @@ def aligned(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame
         return tuple(np.fromiter(map(len, side.bytes), np.int64, len(side.bytes)) for side in (byte_coder(byte_tokenizer), coder(piece_model)))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> pa.RecordBatch:
+            return block.batch(number, *tokens(list(block.windows), byte_tokenizer, piece_model), lengths())
+
         number, block, size = TaskContext.get().partitionId() << 32, Block(), 0
         for batch in pieces(batches, max_bytes=1 << 20):
-            block.add(batch["doc_id"], *tokens(batch["text"], byte_tokenizer, piece_model))
+            block.add(batch["doc_id"], batch["text"])
             size += batch["text"].nbytes
             if size >= BLOCK_BYTES:
-                yield block.batch(number, lengths())
+                yield packed()
                 number, block, size = number + 1, Block(), 0
         if block.documents:
-            yield block.batch(number, lengths())
+            yield packed()
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,11 +10,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from spokes.llm.alignment import aligned
+from spokes.llm.alignment import Block, aligned
 from spokes.llm.byte_pairs import byte_coder
 from spokes.llm.packing import packed, token_pieces
 from spokes.llm.resampling import Draw, resampled
@@ -98,6 +99,19 @@ def aligned_by_hand(texts: list[tuple]) -> dict:
     return found
 
 
+def test_a_block_holds_each_window_once():
+    block = Block()
+    block.add(pa.array([1, 2, 3]), pa.array(["a b a", None, "b  c\n d a "]))
+    assert (list(block.windows), block.sizes, block.numbers.tolist()) == (["a", "b", "b  c\n d", "a "], [3, 0, 2], [0, 1, 0, 2, 3])
+
+
+def test_white_space_of_any_kind_is_aligned_like_whole_texts(spark):
+    texts = [" a", "a ", " ", "a\u00a0 b c", "it 's\n\n x\ty", "x \u2003 y z", "a b\u200b c", "two  spaces here", "e\u0301 \u0301 ﬁ", "\n", "ok <s> </s> <|endoftext|> ok", "a b a b", "12 34\r\n 5 !? !"]
+    texts = [(i, t, None) for i, t in enumerate(texts)]
+    found = {r.doc_id: tuple(r)[1:] for r in aligned(spark.createDataFrame(texts, DOCS), BYTES, PIECES).collect()}
+    assert found == aligned_by_hand(texts)
+
+
 def test_aligned_tokens_equal_aligning_each_text(docs, texts):
     short = [t for t in texts if len(t[1] or "") < 20_000]
     found = {r.doc_id: tuple(r)[1:] for r in aligned(docs.where("text is null or length(text) < 20000"), BYTES, PIECES).collect()}
